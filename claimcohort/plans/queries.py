@@ -9,11 +9,14 @@ caller decides whether to collect, write or stream it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimcohort.operators import analytics as A
 from claimcohort.operators import cohort as C
 from claimcohort.operators import events as E
 from claimcohort.operators import history as H
 from claimcohort.operators import incidence as I
+from claimcohort.operators import quality as DQ
 from claimcohort.operators.profile import patient_profile as _profile
 from claimcohort.operators.profile import study_flags
 from claimcohort.options import ALL_FIXES, DEFAULT, StudyOptions
@@ -103,9 +106,7 @@ def publish_study_tables(spark: SparkSession, base: str) -> DataFrame:
     feeds, codes = _inputs(spark, base)
     store = TableStore.under_checkpoint_dir(spark, "aml_study")
     run = run_study(feeds, codes, store)
-    from claimcohort.operators.quality import row_counts
-
-    return row_counts({name: run.tables[name] for name in STORED_TABLES})
+    return DQ.row_counts({name: run.tables[name] for name in STORED_TABLES})
 
 
 # -- option variants -------------------------------------------------------
@@ -219,3 +220,176 @@ def population_events(spark: SparkSession, base: str) -> DataFrame:
 
 def population_profile(spark: SparkSession, base: str) -> DataFrame:
     return _profile(_population_events(spark, base), study_flags())
+
+
+# -- reports over the cohort event log and profile ------------------------
+
+def code_frequency(spark: SparkSession, base: str) -> DataFrame:
+    return A.code_frequency(_study(spark, base).events)
+
+
+def provider_patient_counts(spark: SparkSession, base: str) -> DataFrame:
+    return A.provider_patient_counts(_study(spark, base).events)
+
+
+def top_providers(spark: SparkSession, base: str) -> DataFrame:
+    return A.top_providers(_study(spark, base).events)
+
+
+def care_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return A.care_episodes(_study(spark, base).events)
+
+
+def index_event_codes(spark: SparkSession, base: str) -> DataFrame:
+    s = _study(spark, base)
+    return A.index_event_codes(s.patient_profile, s.events)
+
+
+def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return A.feed_overlap(_study(spark, base).events)
+
+
+def incidence_by_index_source(spark: SparkSession, base: str) -> DataFrame:
+    s = _study(spark, base)
+    return A.incidence_by_index_source(s.patient_profile, s.events)
+
+
+def monthly_prevalence(spark: SparkSession, base: str) -> DataFrame:
+    return A.monthly_prevalence(_study(spark, base).events)
+
+
+def group_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return A.group_transitions(_study(spark, base).patient_profile)
+
+
+def diagnosis_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    return A.diagnosis_cooccurrence(_study(spark, base).events)
+
+
+def cross_feed_claim_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return A.cross_feed_claim_collisions(_study(spark, base).events)
+
+
+def cohort_without_events(spark: SparkSession, base: str) -> DataFrame:
+    s = _study(spark, base)
+    return A.cohort_without_events(s.cohort_combined, s.cohort_normalized, s.patient_profile)
+
+
+def patient_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return A.patient_timeline(_study(spark, base).events)
+
+
+def cohort_attrition(spark: SparkSession, base: str) -> DataFrame:
+    """Rows at each study stage, from per-feed cohorts to incident patients."""
+    s = _study(spark, base)
+    counts = DQ.row_counts(
+        {
+            "cohort_wide": s.cohort_wide,
+            "cohort_header": s.cohort_header,
+            "cohort_normalized": s.cohort_normalized,
+            "cohort_combined": s.cohort_combined,
+            "history_wide": s.history_wide,
+            "history_header": s.history_header,
+            "history_normalized": s.history_normalized,
+            "claim_events": s.events,
+            "patient_profile": s.patient_profile,
+            "ml_any": s.patient_profile.where(F.col("ml_any") == 1),
+            "aml_any": s.patient_profile.where(F.col("aml_any") == 1),
+        }
+    )
+    incident = s.monthly_incidence.agg(
+        F.coalesce(F.sum("pat_count"), F.lit(0)).cast("bigint").alias("row_count")
+    ).select(F.lit("incident").alias("table_name"), "row_count")
+    return counts.unionByName(incident).withColumnRenamed("table_name", "stage")
+
+
+# -- whole-population reports ---------------------------------------------
+
+
+def monthly_active_patients(spark: SparkSession, base: str) -> DataFrame:
+    return A.monthly_active_patients(_population_events(spark, base))
+
+
+def approx_monthly_active_patients(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_monthly_active_patients(_population_events(spark, base))
+
+
+def approx_top_codes(spark: SparkSession, base: str) -> DataFrame:
+    return A.approx_top_codes(_population_events(spark, base))
+
+
+# -- raw feed quality ------------------------------------------------------
+
+FEED_TABLES = ("claim_record", "claims_header", "claims_detail", "claim_patient", "claim_diagnosis", "service_line")
+
+
+def _feed_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    feeds = read_feeds(spark, base)
+    return {name: feeds.table(name) for name in FEED_TABLES}
+
+
+def _text_date_columns(feeds: Feeds):
+    return [
+        ("claim_patient", feeds.claim_patient, "processdate"),
+        ("service_line", feeds.service_line, "servicestart"),
+        ("service_line", feeds.service_line, "processdate"),
+    ]
+
+
+def feed_null_profile(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.feed_null_profile(_feed_tables(spark, base))
+
+
+def text_date_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Counts per text date column; invalid values are quarantined to the store."""
+    feeds = read_feeds(spark, base)
+    columns = _text_date_columns(feeds)
+    store = TableStore.under_checkpoint_dir(spark, "feed_quality")
+    store.write("invalid_text_dates", DQ.invalid_date_rows(columns))
+    return DQ.text_date_validation(columns)
+
+
+def duplicate_row_report(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.duplicate_row_report(_feed_tables(spark, base))
+
+
+def orphan_child_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Orphan counts per child table; the orphan rows are quarantined to the store."""
+    feeds = read_feeds(spark, base)
+    store = TableStore.under_checkpoint_dir(spark, "feed_quality")
+    for name, child, key, parent, parent_key in DQ.orphan_relations(feeds):
+        store.write(f"orphan_{name}", DQ.orphans(child, key, parent, parent_key))
+    return DQ.orphan_child_rows(feeds)
+
+
+def claim_number_versions(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.claim_number_versions(read_feeds(spark, base).claim_record)
+
+
+def code_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    feeds, codes = _inputs(spark, base)
+    return DQ.code_spelling_variants(feeds, codes)
+
+
+def patient_key_index(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.patient_key_index(read_feeds(spark, base))
+
+
+def hot_patient_keys(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.hot_patient_keys(read_feeds(spark, base))
+
+
+def monthly_claim_volume(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.monthly_claim_volume(read_feeds(spark, base))
+
+
+def processing_lag(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.processing_lag(read_feeds(spark, base).service_line)
+
+
+def approx_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.approx_lag_quantiles(read_feeds(spark, base).service_line)
+
+
+def approx_provider_reach(spark: SparkSession, base: str) -> DataFrame:
+    return DQ.approx_provider_reach(read_feeds(spark, base).claim_record)

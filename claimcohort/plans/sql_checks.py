@@ -1,0 +1,15 @@
+"""Plain-SQL formulations of the queries, keyed by query name.
+
+Each statement computes the same rows as the DataFrame job of that name,
+over tables named like the raw feeds, and is used to check the jobs on a
+second engine.
+"""
+
+from __future__ import annotations
+
+from claimcohort.plans.report_sql import REPORT_SQL
+from claimcohort.plans.study_sql import STUDY_SQL
+
+
+def reference_sql() -> dict[str, str]:
+    return {**STUDY_SQL, **REPORT_SQL}
