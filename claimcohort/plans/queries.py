@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimcohort.operators import analytics as A
 from claimcohort.operators import cohort as C
 from claimcohort.operators import events as E
+from claimcohort.operators import graph as G
 from claimcohort.operators import history as H
 from claimcohort.operators import incidence as I
 from claimcohort.operators import quality as DQ
@@ -393,3 +394,18 @@ def approx_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_provider_reach(spark: SparkSession, base: str) -> DataFrame:
     return DQ.approx_provider_reach(read_feeds(spark, base).claim_record)
+
+
+# -- graph jobs --------------------------------------------------------------
+
+
+def identity_components(spark: SparkSession, base: str) -> DataFrame:
+    return G.identity_components(read_feeds(spark, base).claim_patient)
+
+
+def provider_communities(spark: SparkSession, base: str) -> DataFrame:
+    return G.provider_communities(_study(spark, base).events)
+
+
+def provider_referral_rank(spark: SparkSession, base: str) -> DataFrame:
+    return G.provider_referral_rank(read_feeds(spark, base).claim_record)

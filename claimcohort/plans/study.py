@@ -43,8 +43,6 @@ STORED_TABLES = (
 # Per-feed cohorts that only feed the combined cohort and are dropped afterwards.
 INTERMEDIATE_TABLES = ("cohort_wide", "cohort_header")
 STAGES = (
-    "cohort_wide",
-    "cohort_header",
     "cohort_normalized",
     "cohort_combined",
     "history_wide",
@@ -155,14 +153,19 @@ def run_study(
             raise StudyStopped(name)
         return done[name]
 
-    cw = stage("cohort_wide", lambda: cohort_wide(feeds.claim_record, codes, opts))
-    ch = stage("cohort_header", lambda: cohort_header(feeds.claims_header, codes, opts))
+    # The per-feed wide and header cohorts only feed the combined cohort and
+    # are not kept, so they stay lazy inside the combined cohort's plan.
+    cw = cohort_wide(feeds.claim_record, codes, opts)
+    ch = cohort_header(feeds.claims_header, codes, opts)
     cn = stage(
         "cohort_normalized",
         lambda: cohort_normalized(feeds.claim_patient, feeds.claim_diagnosis, codes, opts),
     )
     combined = stage("cohort_combined", lambda: cohort_combined(cw, ch))
-    pull_main, pull_normalized = _pull_cohorts(cw, ch, cn, combined, opts)
+    if opts.link_all_feeds:
+        pull_main = pull_normalized = stage("cohort_linked", lambda: union_cohorts(combined, cn))
+    else:
+        pull_main, pull_normalized = combined, cn
     hw = stage("history_wide", lambda: history_wide(feeds.claim_record, pull_main, opts))
     hh = stage(
         "history_header",

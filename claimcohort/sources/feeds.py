@@ -70,9 +70,11 @@ def load_code_list(raw: DataFrame) -> DataFrame:
     """Code list in the layout the matching steps use, without repeated rows.
 
     Values are kept exactly as stored (no trimming, case change or dot
-    removal). A code listed under two groups keeps both rows.
+    removal). A code listed under two groups keeps both rows. A code list is
+    bounded by its coding system, so it is deduplicated in one partition
+    instead of being shuffled.
     """
-    return raw.select(
+    return raw.coalesce(1).select(
         F.col("aml_group").cast("string").alias("aml_group"),
         F.col("code_type").cast("string").alias("code_system"),
         F.col("code").cast("string").alias("diag_code"),

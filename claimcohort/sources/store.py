@@ -66,6 +66,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     @classmethod
     def under_checkpoint_dir(cls, spark: SparkSession, name: str) -> TableStore:
@@ -77,12 +78,18 @@ class TableStore:
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    def refresh(self) -> None:
+        """Forget the cached commit log, e.g. after another job wrote to the store."""
+        self._entries = None
+
     def _log(self) -> list:
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path).collect()
-        except AnalysisException:
-            return []
-        return rows
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._entries = [r.asDict() for r in rows]
+        return self._entries
 
     def _latest(self) -> dict:
         latest: dict = {}
@@ -95,8 +102,10 @@ class TableStore:
     def _append_log(self, name: str, path: str | None, run_id: str | None) -> None:
         now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
         seq = int.from_bytes(os.urandom(6), "big")
+        entries = self._log()
         entry = self.spark.createDataFrame([(name, path, run_id, now, seq)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        entries.append(dict(name=name, path=path, run_id=run_id, committed_at=now, seq=seq))
 
     # -- public API -----------------------------------------------------
 
@@ -105,7 +114,7 @@ class TableStore:
         path = f"{self.root}/{name}/v={uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         self._append_log(name, path, run_id)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame | None:
         row = self._latest().get(name)
@@ -113,6 +122,10 @@ class TableStore:
             return None
         return self.spark.read.parquet(row["path"])
 
+    def exists(self, name: str) -> bool:
+        row = self._latest().get(name)
+        return row is not None and row["path"] is not None
+
     def committed_run(self, name: str) -> str | None:
         row = self._latest().get(name)
         if row is None or row["path"] is None:
@@ -124,7 +137,7 @@ class TableStore:
 
     def drop(self, name: str) -> bool:
         """Remove ``name`` from the store; a missing table is not an error."""
-        if self.read(name) is None:
+        if not self.exists(name):
             return False
         self._append_log(name, None, None)
         return True

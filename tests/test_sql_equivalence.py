@@ -1,0 +1,41 @@
+"""Every job with a SQL formulation returns the same rows as that SQL on DuckDB.
+
+Runs over the smallest scale and over the copy of the tables seeded with
+NULLs, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from claimcohort.plans import queries as Q
+from claimcohort.plans.sql_checks import reference_sql
+from conftest import data_root, scale_dir
+from compare import assert_same_bag, duck, rows_of_duck, rows_of_spark
+
+SQL = reference_sql()
+JOB_NAMES = {"load_code_list": "load_code_list_job"}
+# Jobs that write to the result store are checked by the store tests.
+WRITES = {"aml_study", "aml_study_restart"}
+
+
+def _datasets():
+    sets = [scale_dir("sf0.001")]
+    odd = os.path.join(data_root(), "odd")
+    if os.path.isdir(odd):
+        sets.append(odd)
+    return sets
+
+
+@pytest.fixture(scope="module", params=_datasets(), ids=os.path.basename)
+def dataset(request):
+    return request.param, duck(request.param)
+
+
+@pytest.mark.parametrize("name", sorted(n for n in SQL if n not in WRITES))
+def test_matches_sql(spark, dataset, name):
+    base, con = dataset
+    job = getattr(Q, JOB_NAMES.get(name, name))
+    assert_same_bag(rows_of_spark(job(spark, base)), rows_of_duck(con, SQL[name]))
