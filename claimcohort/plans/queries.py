@@ -24,6 +24,7 @@ from claimcohort.options import ALL_FIXES, DEFAULT, StudyOptions
 from claimcohort.plans.study import STORED_TABLES, build_study, input_fingerprint, run_study
 from claimcohort.sources.feeds import Feeds, load_code_list, read_code_table, read_feeds
 from claimcohort.sources.store import TableStore
+from claimcohort.streaming import jobs as S
 
 
 def _inputs(spark: SparkSession, base: str) -> tuple[Feeds, DataFrame]:
@@ -409,3 +410,53 @@ def provider_communities(spark: SparkSession, base: str) -> DataFrame:
 
 def provider_referral_rank(spark: SparkSession, base: str) -> DataFrame:
     return G.provider_referral_rank(read_feeds(spark, base).claim_record)
+
+
+# -- streaming jobs ------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, base: str, table: str):
+    return S.feed_stream(spark, base, table, pattern=f"{table}.parquet")
+
+
+def _paths(spark: SparkSession, job: str, base: str):
+    return S.StreamPaths.for_job(spark, job, base)
+
+
+def stream_header_cohort(spark: SparkSession, base: str) -> DataFrame:
+    codes = load_code_list(read_code_table(spark, base))
+    return S.run_header_cohort(spark, _stream(spark, base, "claims_header"), codes,
+                               _paths(spark, "header_cohort", base))
+
+
+def stream_header_monthly_claims(spark: SparkSession, base: str) -> DataFrame:
+    return S.run_header_monthly_claims(spark, _stream(spark, base, "claims_header"),
+                                       _paths(spark, "header_monthly_claims", base))
+
+
+def stream_first_listed_code(spark: SparkSession, base: str) -> DataFrame:
+    codes = load_code_list(read_code_table(spark, base))
+    return S.run_first_listed_code(spark, _stream(spark, base, "claims_header"), codes,
+                                   _paths(spark, "first_listed_code", base))
+
+
+def stream_wide_events(spark: SparkSession, base: str) -> DataFrame:
+    codes = load_code_list(read_code_table(spark, base))
+    return S.run_wide_events(spark, _stream(spark, base, "claim_record"), codes, _paths(spark, "wide_events", base))
+
+
+def stream_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
+    codes = load_code_list(read_code_table(spark, base))
+    return S.run_profile_upsert(spark, _stream(spark, base, "claim_record"), codes,
+                                _paths(spark, "profile_upsert", base))
+
+
+def stream_normalized_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return S.run_normalized_quarantine(spark, _stream(spark, base, "claim_patient"),
+                                       _paths(spark, "normalized_quarantine", base))
+
+
+def stream_incidence_restart(spark: SparkSession, base: str) -> DataFrame:
+    codes = load_code_list(read_code_table(spark, base))
+    streams = {name: _stream(spark, base, name) for name in FEED_TABLES}
+    return S.run_incidence(spark, streams, codes, _paths(spark, "incidence", base)).orderBy("month")

@@ -7,9 +7,9 @@ second engine.
 
 from __future__ import annotations
 
-from claimcohort.plans.report_sql import REPORT_SQL
+from claimcohort.plans.report_sql import REPORT_SQL, STREAM_SQL
 from claimcohort.plans.study_sql import STUDY_SQL
 
 
 def reference_sql() -> dict[str, str]:
-    return {**STUDY_SQL, **REPORT_SQL}
+    return {**STUDY_SQL, **REPORT_SQL, **STREAM_SQL}

@@ -122,6 +122,10 @@ class TableStore:
             return None
         return self.spark.read.parquet(row["path"])
 
+    def path_of(self, name: str) -> str | None:
+        row = self._latest().get(name)
+        return None if row is None else row["path"]
+
     def exists(self, name: str) -> bool:
         row = self._latest().get(name)
         return row is not None and row["path"] is not None
