@@ -17,6 +17,8 @@ from claimcohort.operators import events as E
 from claimcohort.operators import graph as G
 from claimcohort.operators import history as H
 from claimcohort.operators import incidence as I
+from claimcohort.operators import learning as L
+from claimcohort.operators import sampling as SA
 from claimcohort.operators import quality as DQ
 from claimcohort.operators.profile import patient_profile as _profile
 from claimcohort.operators.profile import study_flags
@@ -460,3 +462,20 @@ def stream_incidence_restart(spark: SparkSession, base: str) -> DataFrame:
     codes = load_code_list(read_code_table(spark, base))
     streams = {name: _stream(spark, base, name) for name in FEED_TABLES}
     return S.run_incidence(spark, streams, codes, _paths(spark, "incidence", base)).orderBy("month")
+
+
+# -- models and samples ------------------------------------------------------
+
+
+def aml_onset_model(spark: SparkSession, base: str) -> DataFrame:
+    s = _study(spark, base)
+    scored, _ = L.aml_onset_model(s.patient_profile, s.events)
+    return scored
+
+
+def patient_code_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return L.patient_code_clusters(_study(spark, base).events)
+
+
+def sampled_claim_audit(spark: SparkSession, base: str) -> DataFrame:
+    return SA.sampled_claim_audit(read_feeds(spark, base).claim_record)
