@@ -2,11 +2,13 @@
 
 Matching a claim against the code list is an OR over every diagnosis slot.
 Written literally that is a nested-loop join; here each claim's slots are
-exploded into one value per row and semi-joined against the broadcast code
-list, which plans as a broadcast hash join. The code list is bounded by its
-coding system (tens of thousands of codes at most), so broadcasting it is
-safe at any data size; the cohort itself is never force-broadcast, leaving
-that choice to adaptive execution once its real size is known.
+exploded into one value per row and semi-joined against the code list, an
+equi-join. No side is force-broadcast: the planner broadcasts the code list
+when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+(a code list is small, so it plans as a broadcast hash join) and adaptive
+execution re-checks the real size at runtime; a list too large for that
+falls back to a shuffle join instead of exhausting memory. The cohort is
+likewise left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -31,11 +33,11 @@ from claimcohort.sources.schemas import HEADER_DIAGNOSIS_SLOTS, WIDE_DIAGNOSIS_S
 
 
 def slot_match_codes(codes: DataFrame, with_group: bool = False) -> DataFrame:
-    """Distinct upper-cased list codes, as ``match_code``, ready to broadcast."""
+    """Distinct upper-cased list codes, as ``match_code``."""
     cols = [F.upper("diag_code").alias("match_code")]
     if with_group:
         cols.append(F.col("aml_group"))
-    return F.broadcast(codes.select(*cols).distinct())
+    return codes.select(*cols).distinct()
 
 
 def cleaned_match_codes(codes: DataFrame, with_group: bool = False) -> DataFrame:
@@ -43,7 +45,7 @@ def cleaned_match_codes(codes: DataFrame, with_group: bool = False) -> DataFrame
     cols = [F.col("diag_code").alias("match_code")]
     if with_group:
         cols.append(F.col("aml_group"))
-    return F.broadcast(codes.select(*cols).distinct())
+    return codes.select(*cols).distinct()
 
 
 def explode_slots(df: DataFrame, keep: list, slots: tuple[str, ...], value) -> DataFrame:

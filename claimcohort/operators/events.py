@@ -2,8 +2,9 @@
 
 Each feed's history is unpivoted from its slot columns to one row per
 non-NULL code (a single scan feeding an ``Expand``, instead of one scan per
-slot), the three feeds are stacked, every code is looked up in the broadcast
-code list, and rows equal in all eight columns are kept once.
+slot), the three feeds are stacked, every code is looked up in the code list
+(broadcast by the planner when its size allows), and rows equal in all eight
+columns are kept once.
 """
 
 from __future__ import annotations
@@ -106,9 +107,7 @@ def tag_codes(events: DataFrame, codes: DataFrame, opts: StudyOptions = DEFAULT)
 
     Procedures are tagged too unless ``tag_diagnoses_only`` is set.
     """
-    tags = F.broadcast(
-        codes.select(F.col("diag_code").alias("_tag_code"), "aml_group").distinct()
-    )
+    tags = codes.select(F.col("diag_code").alias("_tag_code"), "aml_group").distinct()
     cond = events["code"] == tags["_tag_code"]
     if opts.tag_diagnoses_only:
         cond = cond & (events["code_type"] == F.lit(DIAG))

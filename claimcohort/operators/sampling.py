@@ -28,7 +28,7 @@ def stratified_sample(rows: DataFrame, stratum: str, per_stratum: int, seed: int
     unit = (F.abs(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])) % UNIT) / F.lit(float(UNIT))
     return (
         rows.withColumn("_unit", unit)
-        .join(F.broadcast(sizes), rows[stratum].eqNullSafe(sizes[stratum]))
+        .join(sizes, rows[stratum].eqNullSafe(sizes[stratum]))
         .drop(sizes[stratum])
         .where(F.col("_unit") < rate)
         .drop("_unit")
