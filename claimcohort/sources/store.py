@@ -1,12 +1,13 @@
 """A folder of named result tables, each replaced whole.
 
-Every write goes to a fresh version folder ``<root>/<name>/v=<token>``; only
-after Spark has committed that job is a one-row entry appended to the commit
-log ``<root>/_commits``. Readers follow the latest entry per name, so a stop
-at any point leaves each table either at its previous version or at the new
-one, never half-written, and a rerun simply commits newer versions.
-Dropping a table appends a tombstone entry. Nothing is ever deleted: old
-versions stay until a retention job outside this library removes them.
+Every write goes to a fresh version folder ``<root>/<name>/v=<stamp>-<run>``.
+A version counts only once Spark's job commit has written its ``_SUCCESS``
+marker, which the commit protocol writes after every data file is in place;
+readers take the newest committed version per name. A stop at any point
+therefore leaves each table at its previous version or at the new one, never
+half-written, and a rerun simply commits newer versions. Dropping a table
+commits an empty tombstone version. Nothing is ever deleted: old versions
+stay until a retention job outside this library removes them.
 
 The root should be shared storage visible to every executor; by default it
 lives under the session's ``spark.checkpoint.dir``.
@@ -14,26 +15,25 @@ lives under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import datetime as _dt
-import os
+import re
 import tempfile
+import time
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType(), False),
-        T.StructField("path", T.StringType(), True),
-        T.StructField("run_id", T.StringType(), True),
-        T.StructField("committed_at", T.TimestampNTZType(), False),
-        T.StructField("seq", T.LongType(), False),
-    ]
-)
+_VERSION = re.compile(r"^(?P<table>.+)/v=(?P<stamp>\d{20})-(?P<tag>[0-9a-f]{8})-(?P<run>[^/]*)$")
+_DROPPED = "dropped"
+_SCHEME = re.compile(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?")
+
+
+def _bare(path: str) -> str:
+    """A path without scheme, authority and leading slashes, for comparing listings."""
+    m = _SCHEME.match(path)
+    return (path[m.end():] if m else path).lstrip("/")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -66,84 +66,106 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._entries: list | None = None
+        self._versions: dict | None = None
 
     @classmethod
     def under_checkpoint_dir(cls, spark: SparkSession, name: str) -> TableStore:
         return cls(spark, f"{shared_dir(spark)}/{name}")
 
-    # -- commit log -----------------------------------------------------
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
+    # -- committed versions ---------------------------------------------
 
     def refresh(self) -> None:
-        """Forget the cached commit log, e.g. after another job wrote to the store."""
-        self._entries = None
+        """Forget the cached listing, e.g. after another job wrote to the store."""
+        self._versions = None
 
-    def _log(self) -> list:
-        if self._entries is None:
+    def _latest(self) -> dict:
+        """name -> (stamp, folder, run) of the newest committed version.
+
+        Version folders are found from their data files (Spark's listing
+        skips hidden files and folders, so half-written ``_temporary`` output
+        never shows); the newest folder of each table whose ``_SUCCESS``
+        marker exists is the committed one.
+        """
+        if self._versions is None:
             try:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log_path).collect()
+                files = (
+                    self.spark.read.format("binaryFile")
+                    .option("recursiveFileLookup", "true")
+                    .load(self.root)
+                    .select("path")
+                    .collect()
+                )
             except AnalysisException:
-                rows = []
-            self._entries = [r.asDict() for r in rows]
-        return self._entries
+                files = []
+            prefix = _bare(self.root)
+            candidates: dict = {}
+            for row in files:
+                rel = _bare(row.path)
+                if not rel.startswith(prefix):
+                    continue
+                m = _VERSION.match(rel[len(prefix):].lstrip("/").rsplit("/", 1)[0])
+                if m:
+                    folder = f"{self.root}/{m['table']}/v={m['stamp']}-{m['tag']}-{m['run']}"
+                    candidates.setdefault(m["table"], set()).add((m["stamp"] + m["tag"], folder, m["run"]))
+            latest: dict = {}
+            for table, versions in candidates.items():
+                for entry in sorted(versions, reverse=True):
+                    if self._committed(entry[1]):
+                        latest[table] = entry
+                        break
+            self._versions = latest
+        return self._versions
+
+    def _committed(self, folder: str) -> bool:
+        try:
+            self.spark.read.text(f"{folder}/_SUCCESS")
+        except AnalysisException:
+            return False
+        return True
 
-    def _latest(self) -> dict:
-        latest: dict = {}
-        for row in self._log():
-            key = (row["committed_at"], row["seq"])
-            if row["name"] not in latest or key > latest[row["name"]][0]:
-                latest[row["name"]] = (key, row)
-        return {name: row for name, (_, row) in latest.items()}
-
-    def _append_log(self, name: str, path: str | None, run_id: str | None) -> None:
-        now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
-        seq = int.from_bytes(os.urandom(6), "big")
-        entries = self._log()
-        entry = self.spark.createDataFrame([(name, path, run_id, now, seq)], _COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
-        entries.append(dict(name=name, path=path, run_id=run_id, committed_at=now, seq=seq))
+    def _commit(self, name: str, df: DataFrame, run: str) -> str:
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/{name}/v={stamp}-{run}"
+        df.write.mode("errorifexists").parquet(folder)
+        self._latest()[name] = (stamp.replace("-", ""), folder, run)
+        return folder
+
+    def _live(self, name: str):
+        entry = self._latest().get(name)
+        if entry is None or entry[2] == _DROPPED:
+            return None
+        return entry
 
     # -- public API -----------------------------------------------------
 
     def write(self, name: str, df: DataFrame, run_id: str | None = None) -> DataFrame:
         """Store ``df`` as the new version of ``name`` and return it read back."""
-        path = f"{self.root}/{name}/v={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        self._append_log(name, path, run_id)
-        return self.spark.read.schema(df.schema).parquet(path)
+        folder = self._commit(name, df, run_id or "")
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def read(self, name: str) -> DataFrame | None:
-        row = self._latest().get(name)
-        if row is None or row["path"] is None:
-            return None
-        return self.spark.read.parquet(row["path"])
+        entry = self._live(name)
+        return None if entry is None else self.spark.read.parquet(entry[1])
 
     def path_of(self, name: str) -> str | None:
-        row = self._latest().get(name)
-        return None if row is None else row["path"]
+        entry = self._live(name)
+        return None if entry is None else entry[1]
 
     def exists(self, name: str) -> bool:
-        row = self._latest().get(name)
-        return row is not None and row["path"] is not None
+        return self._live(name) is not None
 
     def committed_run(self, name: str) -> str | None:
-        row = self._latest().get(name)
-        if row is None or row["path"] is None:
-            return None
-        return row["run_id"]
+        entry = self._live(name)
+        return None if entry is None or entry[2] == "" else entry[2]
 
     def tables(self) -> list[str]:
-        return sorted(n for n, row in self._latest().items() if row["path"] is not None)
+        return sorted(n for n in self._latest() if self._live(n) is not None)
 
     def drop(self, name: str) -> bool:
         """Remove ``name`` from the store; a missing table is not an error."""
         if not self.exists(name):
             return False
-        self._append_log(name, None, None)
+        self._commit(name, self.spark.createDataFrame([], "dropped boolean"), _DROPPED)
         return True
 
     def row_counts(self) -> DataFrame:
