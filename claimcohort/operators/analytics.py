@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcohort.functions import year_month
+from claimcohort.functions import month_gap, year_month
 from claimcohort.operators.incidence import washout_filter
 
 
@@ -73,11 +73,13 @@ def top_providers(events: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def care_episodes(events: DataFrame, gap_days: int = 30) -> DataFrame:
-    """Episodes of care per patient, split where dated events are > ``gap_days`` apart.
+def episode_days(events: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Each dated (patient, day) with its events and its episode number.
 
     Events are first reduced to one row per (patient, day), so the window
     that finds the gaps holds at most one row per calendar day of a patient.
+    A new episode starts at a patient's first day and after any gap of more
+    than ``gap_days`` days.
     """
     days = (
         events.where(F.col("claim_date").isNotNull())
@@ -92,11 +94,15 @@ def care_episodes(events: DataFrame, gap_days: int = 30) -> DataFrame:
     starts = days.withColumn(
         "_start", F.when(gap.isNull() | (gap > gap_days), F.lit(1)).otherwise(F.lit(0))
     )
-    numbered = starts.withColumn(
+    return starts.withColumn(
         "episode_no",
         F.sum("_start").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
-    )
-    return numbered.groupBy("patient_id", "episode_no").agg(
+    ).drop("_start")
+
+
+def care_episodes(events: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Episodes of care per patient, split where dated events are > ``gap_days`` apart."""
+    return episode_days(events, gap_days).groupBy("patient_id", "episode_no").agg(
         F.min("claim_date").alias("start_date"),
         F.max("claim_date").alias("end_date"),
         F.sum("_events").cast("bigint").alias("events"),
@@ -104,6 +110,34 @@ def care_episodes(events: DataFrame, gap_days: int = 30) -> DataFrame:
     )
 
 
+def provider_episode_load(events: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Care episodes each provider took part in, per month of the provider's events.
+
+    An episode counts for a provider in every month in which that provider
+    has a dated event of it, so one long episode can count in several months
+    and for several providers. Events are reduced to (provider, patient, day)
+    before they meet the episode numbering, and the report folds
+    (provider, month, patient, episode) rows, so a provider or patient with
+    a large share of the events is spread over many tasks.
+    """
+    days = episode_days(events, gap_days).select("patient_id", "claim_date", "episode_no")
+    visits = (
+        events.where(F.col("claim_date").isNotNull() & _has_provider())
+        .groupBy("npi", "patient_id", "claim_date")
+        .agg(F.count(F.lit(1)).alias("_events"))
+    )
+    per_episode = (
+        visits.join(days, ["patient_id", "claim_date"])
+        .groupBy("npi", year_month("claim_date").alias("month"), "patient_id", "episode_no")
+        .agg(F.sum("_events").alias("_events"))
+    )
+    return per_episode.groupBy("npi", "month").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.sum("_events").cast("bigint").alias("events"),
+    )
+
+
 def index_event_codes(profile: DataFrame, events: DataFrame) -> DataFrame:
     """AML codes by feed recorded on each patient's index date."""
     index = profile.where(F.col("aml_any_init_date").isNotNull()).select(
@@ -119,6 +153,65 @@ def index_event_codes(profile: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def index_code_system_mix(profile: DataFrame, events: DataFrame, codes: DataFrame,
+                          months: int = 1) -> DataFrame:
+    """Incident patients per index month and coding system of their index AML codes.
+
+    The coding system (e.g. ICD9, ICD10) of an event code is that of the
+    equal code in the list. A patient whose index-day AML events carry codes
+    of both systems counts once under each, so the rows of one month can
+    add up to more than that month's incidence.
+    """
+    incident = washout_filter(profile, months=months).select(
+        F.col("patient_id").alias("_pid"), F.col("aml_any_init_date").alias("_index_date")
+    )
+    on_index = events.where(_aml()).join(
+        incident,
+        (F.col("patient_id") == F.col("_pid")) & (F.col("claim_date") == F.col("_index_date")),
+    )
+    systems = codes.select(F.col("diag_code").alias("_code"), "code_system").distinct()
+    return (
+        on_index.join(systems, F.col("code") == F.col("_code"))
+        .groupBy(year_month("_index_date").alias("month"), "code_system")
+        .agg(F.count_distinct("patient_id").alias("patients"))
+    )
+
+
+def cohort_retention(profile: DataFrame, horizons: tuple[int, ...] = (3, 6, 12),
+                     months: int = 1) -> DataFrame:
+    """Share of incident patients still observed some months after their index month.
+
+    A patient is retained at horizon k when their last dated event falls k or
+    more calendar months after the index month. ``followup_complete`` tells
+    whether the index month plus k months is no later than the month of the
+    latest event date in the profile; for later horizons the share is a lower
+    bound, since the data end before the follow-up does.
+    """
+    end_date = profile.agg(F.max("last_claim_date")).scalar()
+    incident = washout_filter(profile, months=months).select(
+        year_month("aml_any_init_date").alias("index_month"),
+        month_gap("aml_any_init_date", "last_claim_date").alias("_seen"),
+        month_gap("aml_any_init_date", end_date).alias("_room"),
+        F.explode(F.array(*[F.lit(k) for k in horizons])).alias("horizon_months"),
+    )
+    return (
+        incident.groupBy("index_month", "horizon_months")
+        .agg(
+            F.count(F.lit(1)).alias("patients"),
+            F.count(F.when(F.col("_seen") >= F.col("horizon_months"), F.lit(1))).alias("retained"),
+            F.max("_room").alias("_room"),
+        )
+        .select(
+            "index_month",
+            F.col("horizon_months").cast("int").alias("horizon_months"),
+            "patients",
+            "retained",
+            (F.col("retained") / F.col("patients")).alias("retained_share"),
+            (F.col("_room") >= F.col("horizon_months")).alias("followup_complete"),
+        )
+    )
+
+
 def feed_overlap(events: DataFrame) -> DataFrame:
     """Patients per combination of feeds that carried their events."""
     per_patient = events.groupBy("patient_id").agg(

@@ -249,6 +249,23 @@ def index_event_codes(spark: SparkSession, base: str) -> DataFrame:
     return A.index_event_codes(s.patient_profile, s.events)
 
 
+def provider_episode_load(spark: SparkSession, base: str) -> DataFrame:
+    """Care episodes, patients and events per provider and month."""
+    return A.provider_episode_load(_study(spark, base).events)
+
+
+def index_code_system_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Incident patients per month by the coding system of their index AML codes."""
+    feeds, codes = _inputs(spark, base)
+    s = build_study(feeds, codes, DEFAULT)
+    return A.index_code_system_mix(s.patient_profile, s.events, codes)
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Incident patients still observed 3, 6 and 12 months after their index month."""
+    return A.cohort_retention(_study(spark, base).patient_profile)
+
+
 def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
     return A.feed_overlap(_study(spark, base).events)
 
