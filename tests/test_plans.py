@@ -15,7 +15,8 @@ def _plan(df) -> str:
     "name",
     ["cohort_wide", "cohort_header", "cohort_normalized", "history_normalized", "claim_events",
      "patient_profile", "monthly_incidence", "population_events", "provider_patient_counts",
-     "patient_timeline", "care_episodes", "diagnosis_cooccurrence", "feed_null_profile"],
+     "patient_timeline", "care_episodes", "diagnosis_cooccurrence", "feed_null_profile",
+     "provider_episode_load", "cohort_retention", "index_code_system_mix"],
 )
 def test_no_nested_loop_or_python(spark, sf0001, name):
     plan = _plan(getattr(Q, name)(spark, sf0001))
