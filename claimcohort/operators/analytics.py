@@ -407,8 +407,6 @@ def approx_top_codes(events: DataFrame, min_share: float = 0.0075) -> DataFrame:
     are exact; only pairs at or above ``min_share`` are kept.
     """
     counts = events.groupBy("code", "code_type").agg(F.count(F.lit(1)).alias("_n"))
-    total = events.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
-    shares = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").select(
-        "code", "code_type", (F.col("_n") / F.col("_total")).alias("share_estimate")
-    )
+    total = events.agg(F.count(F.lit(1))).scalar()
+    shares = counts.select("code", "code_type", (F.col("_n") / total).alias("share_estimate"))
     return shares.where(F.col("share_estimate") >= F.lit(min_share))

@@ -151,11 +151,17 @@ def orphan_summary(name: str, child: DataFrame, key: str, parent: DataFrame, par
         F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("null_key_rows"),
     )
     orphan = orphans(child, key, parent, parent_key).agg(
-        F.count(F.lit(1)).alias("orphan_rows"),
-        F.count_distinct(F.col(key).cast("string")).alias("orphan_keys"),
-    )
-    return counts.withColumn("_k", F.lit(1)).join(orphan.withColumn("_k", F.lit(1)), "_k").select(
-        F.lit(name).alias("child_table"), "child_rows", "null_key_rows", "orphan_rows", "orphan_keys"
+        F.struct(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.col(key).cast("string")).alias("keys"),
+        )
+    ).scalar()
+    return counts.select(
+        F.lit(name).alias("child_table"),
+        "child_rows",
+        "null_key_rows",
+        orphan.getField("rows").alias("orphan_rows"),
+        orphan.getField("keys").alias("orphan_keys"),
     )
 
 
