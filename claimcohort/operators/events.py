@@ -117,11 +117,11 @@ def tag_codes(events: DataFrame, codes: DataFrame, opts: StudyOptions = DEFAULT)
 def dedupe_events(events: DataFrame) -> DataFrame:
     """Rows equal in all eight event columns kept once.
 
-    The shuffle is on (patient_id, claim_number): it spreads a patient with
-    very many claims over many tasks, and the same partitioning serves the
-    per-claim step of the patient profile without another exchange.
+    Copies are first collapsed map-side, and the shuffle hashes all eight
+    columns, so even one (patient, claim) holding a large share of the rows
+    is spread over many tasks by its codes and dates.
     """
-    return events.select(*EVENT_COLUMNS).repartition("patient_id", "claim_number").distinct()
+    return events.select(*EVENT_COLUMNS).distinct()
 
 
 def timeline_order() -> list[Column]:

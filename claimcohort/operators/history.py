@@ -122,9 +122,10 @@ def normalized_claims(patients: DataFrame, diagnoses: DataFrame, lines: DataFram
 
     Claims are the distinct (patient, claim id, process date) rows that have
     all three. Each claim pairs with every diagnosis and every line of its
-    claim id, so it yields max(1, diagnoses) x max(1, lines) rows. Claims
-    are partitioned by claim id once, which serves the deduplication and
-    both child joins.
+    claim id, so it yields max(1, diagnoses) x max(1, lines) rows. Copies
+    are collapsed map-side before the deduplication shuffle, and the child
+    joins are planner-placed shuffles, so adaptive execution can split a
+    claim id that holds a large share of the rows.
     """
     claims = patients.select(
         normalized_patient_id(opts).alias("patient_id"), "claimid", "processdate"
@@ -135,7 +136,7 @@ def normalized_claims(patients: DataFrame, diagnoses: DataFrame, lines: DataFram
     )
     if cohort is not None:
         claims = claims.join(cohort.select("patient_id"), "patient_id", "left_semi")
-    claims = claims.repartition("claimid").distinct()
+    claims = claims.distinct()
     dx = diagnoses.select("claimid", "diagnosiscode")
     sl = lines.select(
         "claimid",

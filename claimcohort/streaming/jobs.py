@@ -36,6 +36,13 @@ from claimcohort.sources.schemas import FEED_SCHEMAS, HEADER_DIAGNOSIS_SLOTS
 from claimcohort.sources.store import TableStore, shared_dir
 
 
+# Version of the layout of a job's stored state (checkpoint plus stored
+# tables). A checkpoint is only meaningful next to tables it can read, so a
+# change of layout gives every job a fresh state folder instead of resuming
+# from a checkpoint whose tables would no longer be found.
+STATE_LAYOUT = "2"
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Checkpoint and output folders of one streaming job."""
@@ -45,7 +52,7 @@ class StreamPaths:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, *sources: str) -> StreamPaths:
         key = hashlib.sha256("\n".join(sources).encode()).hexdigest()[:16]
-        return cls(f"{shared_dir(spark)}/streams/{job}/{key}")
+        return cls(f"{shared_dir(spark)}/streams/layout={STATE_LAYOUT}/{job}/{key}")
 
     def checkpoint(self, name: str = "main") -> str:
         return f"{self.root}/checkpoints/{name}"
