@@ -18,14 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcohort.sources.store import shared_dir
+from claimcohort.sources.store import checkpointed
 
 MAX_ROUNDS = 200
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -38,6 +38,12 @@ def _study(spark: SparkSession, base: str, opts: StudyOptions = DEFAULT):
     return build_study(feeds, codes, opts)
 
 
+def _study_reusing_events(spark: SparkSession, base: str):
+    """The study with its event log computed once, for reports that read it repeatedly."""
+    feeds, codes = _inputs(spark, base)
+    return build_study(feeds, codes, DEFAULT, reuse_events=True)
+
+
 # -- the study, stage by stage -------------------------------------------
 
 
@@ -245,25 +251,25 @@ def care_episodes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_event_codes(spark: SparkSession, base: str) -> DataFrame:
-    s = _study(spark, base)
+    s = _study_reusing_events(spark, base)
     return A.index_event_codes(s.patient_profile, s.events)
 
 
 def provider_episode_load(spark: SparkSession, base: str) -> DataFrame:
     """Care episodes, patients and events per provider and month."""
-    return A.provider_episode_load(_study(spark, base).events)
+    return A.provider_episode_load(_study_reusing_events(spark, base).events)
 
 
 def index_code_system_mix(spark: SparkSession, base: str) -> DataFrame:
     """Incident patients per month by the coding system of their index AML codes."""
     feeds, codes = _inputs(spark, base)
-    s = build_study(feeds, codes, DEFAULT)
+    s = build_study(feeds, codes, DEFAULT, reuse_events=True)
     return A.index_code_system_mix(s.patient_profile, s.events, codes)
 
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Incident patients still observed 3, 6 and 12 months after their index month."""
-    return A.cohort_retention(_study(spark, base).patient_profile)
+    return A.cohort_retention(_study_reusing_events(spark, base).patient_profile)
 
 
 def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -271,7 +277,7 @@ def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def incidence_by_index_source(spark: SparkSession, base: str) -> DataFrame:
-    s = _study(spark, base)
+    s = _study_reusing_events(spark, base)
     return A.incidence_by_index_source(s.patient_profile, s.events)
 
 
@@ -297,12 +303,12 @@ def cohort_without_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def patient_timeline(spark: SparkSession, base: str) -> DataFrame:
-    return A.patient_timeline(_study(spark, base).events)
+    return A.patient_timeline(_study_reusing_events(spark, base).events)
 
 
 def cohort_attrition(spark: SparkSession, base: str) -> DataFrame:
     """Rows at each study stage, from per-feed cohorts to incident patients."""
-    s = _study(spark, base)
+    s = _study_reusing_events(spark, base)
     counts = DQ.row_counts(
         {
             "cohort_wide": s.cohort_wide,

@@ -28,7 +28,7 @@ from claimcohort.operators.incidence import monthly_incidence
 from claimcohort.operators.profile import patient_profile, study_flags
 from claimcohort.options import DEFAULT, StudyOptions
 from claimcohort.sources.feeds import Feeds
-from claimcohort.sources.store import TableStore
+from claimcohort.sources.store import TableStore, checkpointed
 
 # Result tables kept after a run, in the order they are produced.
 STORED_TABLES = (
@@ -83,8 +83,15 @@ def _pull_cohorts(cw: DataFrame, ch: DataFrame, cn: DataFrame, combined: DataFra
     return combined, cn
 
 
-def build_study(feeds: Feeds, codes: DataFrame, opts: StudyOptions = DEFAULT) -> Study:
-    """All study tables as one lazy plan."""
+def build_study(feeds: Feeds, codes: DataFrame, opts: StudyOptions = DEFAULT,
+                reuse_events: bool = False) -> Study:
+    """All study tables as one lazy plan.
+
+    With ``reuse_events`` the event log is computed once and checkpointed,
+    and the profile and report are built on the written copy: for reports
+    that read the events more than once (directly and through the profile),
+    so the feeds are scanned and reshaped once instead of once per use.
+    """
     cw = cohort_wide(feeds.claim_record, codes, opts)
     ch = cohort_header(feeds.claims_header, codes, opts)
     cn = cohort_normalized(feeds.claim_patient, feeds.claim_diagnosis, codes, opts)
@@ -96,6 +103,8 @@ def build_study(feeds: Feeds, codes: DataFrame, opts: StudyOptions = DEFAULT) ->
         feeds.claim_patient, feeds.claim_diagnosis, feeds.service_line, pull_normalized, opts
     )
     events = build_events(hw, hh, hn, codes, opts)
+    if reuse_events:
+        events = checkpointed(events)
     profile = patient_profile(events, study_flags(opts))
     report = monthly_incidence(profile, months=opts.washout_months)
     return Study(cw, ch, cn, combined, hw, hh, hn, events, profile, report)

@@ -60,6 +60,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the session's checkpoint folder.
+
+    Later plans read the written copy instead of recomputing ``df`` from its
+    inputs, and the copy survives the loss of the executors that made it.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Named tables under one root folder with atomic replacement."""
 
@@ -181,4 +194,4 @@ class TableStore:
         return reduce(DataFrame.unionByName, counts)
 
 
-__all__ = ["TableStore", "shared_dir"]
+__all__ = ["TableStore", "checkpointed", "shared_dir"]
