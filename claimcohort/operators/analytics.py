@@ -282,8 +282,9 @@ def group_transitions(profile: DataFrame) -> DataFrame:
 def diagnosis_cooccurrence(events: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` diagnosis code pairs found together on the most claims.
 
-    A claim's distinct diagnosis codes are bounded by its slots, so the pairs
-    of one claim are few; pairs are counted with partial aggregation.
+    A claim's distinct diagnosis codes are bounded by its slots in the wide
+    and header feeds and by its diagnosis rows in the normalized feed, so the
+    pairs of one claim are few; pairs are counted with partial aggregation.
     """
     per_claim = (
         events.where((F.col("code_type") == "diag") & F.col("claim_number").isNotNull())
