@@ -18,23 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcohort.llm.texts import Words, byte_class, shared, text_udf, words
+from claimcohort.llm.texts import RollingHash, Words, byte_class, shared, text_udf, words
 from claimcohort.sources.store import checkpointed
 
 PART_BYTES = 32 << 20
 WORD = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-BASE = 0x9E3779B97F4A7C15
 FILTER_BITS = 22
 
 FOUND = "n_words bigint, words array<int>, items array<string>, spans array<struct<start:int,stop:int>>"
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, dtype=np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
 class WindowTable:
     """The distinct windows of some benchmark items, found again by a rolling hash."""
 
@@ -58,7 +51,7 @@ class WindowTable:
             at = [i for i, w in enumerate(self.windows) if sizes[w] == size]
             start = np.cumsum([0] + [len(self.windows[i]) + 1 for i in at])
             data = np.frombuffer(b" ".join([*(self.windows[i] for i in at), b""]), dtype=np.uint8)
-            hashes = _hashes(data, start[:-1], start[1:] - 1)
+            hashes = RollingHash(data)(start[:-1], start[1:] - 1)
             order = np.argsort(hashes, kind="stable")
             seen = np.zeros(1 << FILTER_BITS, dtype=bool)
             seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
@@ -67,7 +60,7 @@ class WindowTable:
     def hits(self, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First word, size and window number of every occurrence of a window."""
         first, size, window = [], [], []
-        rolling = _Rolling(found.data)
+        rolling = RollingHash(found.data)
         for n, (hashes, at, seen) in self.by_size.items():
             w = found.runs(n)
             start, end = found.start[w], found.end[w + n - 1]
@@ -85,24 +78,6 @@ class WindowTable:
         return np.array(first, dtype=np.int64), np.array(size, dtype=np.int64), np.array(window, dtype=np.int64)
 
 
-class _Rolling:
-    """Hashes of stretches of one buffer; equal bytes give equal hashes wherever they stand."""
-
-    def __init__(self, data: np.ndarray) -> None:
-        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=self.sums[1:])
-        self.back = _powers(pow(BASE, -1, 1 << 64), len(data) + 1)
-
-    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        h = (self.sums[end] - self.sums[start]) * self.back[start]
-        h ^= h >> np.uint64(32)
-        return h * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    return _Rolling(data)(start, end)
-
-
 def _scan(texts: pa.Array, table: WindowTable) -> pa.Array:
     """For each text: its number of words, the hit word positions, items and stretches of words."""
     found = words(texts, WORD)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcohort.llm import decontaminate, mixing, sharding, simhash
+from claimcohort.llm import decontaminate, language, mixing, sharding, simhash, toxicity
 from claimcohort.sources.store import checkpointed
 
 
@@ -60,3 +60,27 @@ def temperature_mixture(spark: SparkSession, folder: str) -> DataFrame:
     rows = docs.select("doc_id", "source", mixing.count_tokens(F.col("text")).alias("tokens"))
     mixed = mixing.mix(checkpointed(rows), max_repeats=2.0, size=F.col("tokens"))
     return mixed.select("doc_id", "source", "tokens", "mix.*")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document's id falls into the fold kept from training."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is kept from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~_held_out(3, 1)))
+    guess = docs.select("doc_id", language.language_of(docs, model).alias("guess"))
+    return guess.select(
+        "doc_id", _held_out(3, 1).alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labelled documents is kept from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~_held_out(5, 0)))
+    scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity_of(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

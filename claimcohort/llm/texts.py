@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+BASE = 0x9E3779B97F4A7C15
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -28,7 +30,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def text_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str):
+def text_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str, limit: int = SLICE_BYTES):
     """A column function over texts.
 
     ``make`` runs once in each task and returns the function that turns a
@@ -40,7 +42,7 @@ def text_udf(make: Callable[[], Callable[[pa.Array], pa.Array]], returns: str):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = make()
         for batch in batches:
-            parts = [work(s) for s in slices(batch)] or [work(batch)]
+            parts = [work(s) for s in slices(batch, limit)] or [work(batch)]
             yield pa.concat_arrays(parts)
 
     return F.arrow_udf(run, returns).asNondeterministic()
@@ -90,3 +92,31 @@ def words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     data[end] = ord(" ")
     start = np.concatenate(([0], end[:-1] + 1)) if len(end) else end
     return Words(data, start, end, np.searchsorted(text_end, np.flatnonzero(after)))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+class RollingHash:
+    """64-bit hashes of stretches of one buffer; equal bytes give equal hashes wherever they stand."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=self.sums[1:])
+        self.back = _powers(pow(BASE, -1, 1 << 64), len(data) + 1)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        h = (self.sums[end] - self.sums[start]) * self.back[start]
+        h ^= h >> np.uint64(32)
+        return h * np.uint64(0xD6E8FEB86659FD93)
+
+
+def distinct(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct stretches: the number of each one, and where each number first stands."""
+    number, seen = pd.factorize(RollingHash(data)(start, end))
+    first = np.empty(len(seen), dtype=np.int64)
+    first[number[::-1]] = np.arange(len(number))[::-1]
+    return number, first
