@@ -205,8 +205,8 @@ def language_of(docs: DataFrame, model: ByteTagger | None, text_col: str = "text
     return text_udf(lambda: partial(_identify, model=loaded()), "struct<lang:string,score:double>", SLICE)(F.col(text_col))
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose language is unknown or scores under ``min_score``.
+def keep_known_languages(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
+    """``docs`` without the rows without a recognisable language or with a score under ``min_score``.
 
     The network learns from the rows that have a language already.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcohort.llm import decontaminate, language, mixing, sharding, simhash, toxicity
+from claimcohort.llm import decontaminate, embeddings, language, mixing, secrets, sharding, simhash, toxicity, urls
 from claimcohort.sources.store import checkpointed
 
 
@@ -84,3 +84,44 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~_held_out(5, 0)))
     scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity_of(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+URL_RULES = (
+    ("org/", urls.ALLOW),
+    ("example.org/es/", urls.BLOCK),
+    ("example.org/en/1", urls.BLOCK),
+    ("com/fr/", urls.ALLOW),
+    ("com/de/", urls.BLOCK),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every crawled page by its URL."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge(pages, URL_RULES).select("page_id", "judged.*")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by shape and by randomness."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ratios = secrets.train(secrets.labelled_tokens(docs, sample_rows=20_000))
+    found = secrets.find_secrets(docs, ratios)
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    names = F.array(*[F.lit(k) for k in secrets.KINDS])
+    label = lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id",
+        number(0).alias("n_assign"),
+        number(1).alias("n_access"),
+        number(2).alias("n_hex"),
+        F.sha2(F.array_join(F.transform(base, label), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("secrets", label), ",").alias("spans"),
+    )
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    found = embeddings.near_duplicates(_table(spark, folder, "embeddings"), min_cosine=0.95)
+    kept = F.col("id") == F.col("component_id")
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
