@@ -36,7 +36,7 @@ PRIMES = (
 )
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 LEAF = 256
-SHARD_NODES = 16_384
+SHARD_NODES = 65_536
 SAMPLE_NODES = 20_000
 
 
