@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcohort.llm import decontaminate, embeddings, language, mixing, secrets, sharding, simhash, toxicity, urls
+from claimcohort.llm import decontaminate, embeddings, language, mixing, repeats, secrets, sharding, simhash, toxicity, urls
 from claimcohort.sources.store import checkpointed
 
 
@@ -125,3 +125,11 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = embeddings.near_duplicates(_table(spark, folder, "embeddings"), min_cosine=0.95)
     kept = F.col("id") == F.col("component_id")
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    return found.select(
+        "doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans", F.sha2("unique.kept", 256).alias("kept_sha256")
+    )
