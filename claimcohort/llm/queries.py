@@ -129,7 +129,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere."""
-    found = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), length=200)
     return found.select(
-        "doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans", F.sha2("unique.kept", 256).alias("kept_sha256")
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )

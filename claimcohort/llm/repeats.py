@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcohort.llm.texts import RollingHash, as_bytes, text_udf
@@ -134,36 +134,37 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.array(out, pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, text_col: str = "text", into: str = "unique") -> DataFrame:
-    """``docs`` with a struct ``into`` that tells what is left of each text.
+def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_bytes, n_removed, n_spans, kept): what is left of each text.
 
     Every byte goes that lies in a string of ``length`` bytes which also
     starts at another place in the corpus, in the same text or another.
-    Fields: ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept``, the bytes left, which may end within a character. Null counts as
-    empty, and texts under ``length`` bytes stay whole. Repeated rows are
-    texts that repeat each other.
+    ``n_spans`` counts maximal removed runs; ``kept`` holds the bytes left and
+    may end within a character. Null counts as empty, and texts under
+    ``length`` bytes stay whole. Repeated rows are texts that repeat each
+    other, and ids may be null.
     """
-    columns = [c for c in docs.columns if c != into]
-    hashable = [c for c, kind in docs.dtypes if c in columns and "map<" not in kind]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"), F.xxhash64(*hashable).alias("key"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
     found = _segments_of(rows, F.col("text"), length)
-    one = F.min(F.struct("key", "start", "windows")).alias("one")
-    kinds = checkpointed(found.groupBy("anchor", "hash").agg(F.count("*").alias("n"), one).select("anchor", "hash", "n", "one.*"))
+    # Equal bytes have equal anchors, so the hash alone tells segments apart.
+    one = F.min(F.struct("key", "start", "windows", "anchor")).alias("one")
+    kinds = found.groupBy("hash").agg(F.count("*").alias("n"), one).select("hash", "n", "one.*")
+    same = Window.partitionBy("anchor")
+    kinds = kinds.withColumn("kinds", F.count("*").over(same)).withColumn("least", F.min("n").over(same))
+    kinds = checkpointed(kinds.where("n > 1 OR kinds > 1"))
 
-    again = kinds.where("n > 1").select("anchor", "hash")
-    whole = found.join(again, ["anchor", "hash"]).select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
+    stop = (F.col("start") + F.col("windows") + length - 1).alias("stop")
+    whole = found.drop("anchor").join(kinds.where("n > 1").select("hash"), "hash").select("key", "start", stop)
 
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-    edges = kinds.join(shared.where("kinds > 1 AND least = 1").select("anchor"), "anchor")
-    edges = edges.withColumn("size", F.col("windows") + length - 1)
+    edges = kinds.where("kinds > 1 AND least = 1").withColumn("size", F.col("windows") + length - 1)
     asked = edges.groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "start", "size")).alias("asked"))
-    texts = rows.select("key", F.encode("text", "UTF-8").alias("bytes"))
-    fetched = texts.join(asked, "key").select("key", "bytes", F.explode("asked").alias("a"))
-    fetched = fetched.select("key", "a.anchor", "a.n", "a.start", F.expr("substring(bytes, a.start + 1, a.size)").alias("bytes"))
-    parts = fetched.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(BINS))).groupBy("bin")
+    # Both joins with the texts read all of ``rows``, so one shuffle of the texts serves both.
+    fetched = rows.join(asked, "key").select("id", "key", F.encode("text", "UTF-8").alias("bytes"), F.explode("asked").alias("a"))
+    part = F.expr("substring(bytes, a.start + 1, a.size)").alias("bytes")
+    bins = F.pmod(F.xxhash64("a.anchor"), F.lit(BINS)).alias("bin")
+    parts = fetched.select("id", "key", "a.n", "a.start", part, bins).groupBy("bin")
     partly = parts.applyInPandas(_compare(length), "key long, start int, stop int")
 
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     cut = F.arrow_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>").asNondeterministic()
-    return rows.join(spans, "key", "left").select("row", cut("text", "spans").alias(into)).select("row.*", into)
+    return rows.join(spans, "key", "left").select("id", cut("text", "spans").alias("left")).select("id", "left.*")
