@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels")
     model = toxicity.train(docs, labels.where(~_held_out(5, 0)))
-    scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity_of(docs, model).alias("score"))
+    scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity_of(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

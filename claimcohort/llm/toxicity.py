@@ -16,6 +16,8 @@ fitted on training documents turns them into a score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,6 +30,7 @@ from claimcohort.sources.store import checkpointed
 SAMPLE_DOCUMENTS = 8_000
 LETTERS = byte_class(rb"[a-z\x80-\xff]")
 ORDER = 10
+BACKOFF = (6, 4, 2, 1)
 DISCOUNT = 0.75
 TOP_SHARE = 0.01
 RIDGE = 0.01
@@ -72,7 +75,7 @@ class ClassModels:
         self.contexts = _Counts(context[first], *rows[1:], *follow)
         self.lower = []
         longer = first
-        for order in range(ORDER - 1, 0, -1):
+        for order in BACKOFF:
             whole, context = self._keys(rolling, start[owner[longer]], at[longer], order)
             grams = _Counts(whole, np.ones(len(whole)))
             keep = np.unique(whole, return_index=True)[1]
@@ -134,9 +137,9 @@ class ClassModels:
 
 
 class ToxicityModel:
-    """The two class models and the logistic curve that turns their evidence into a score."""
+    """The two class models, broadcast once, and the logistic curve that turns their evidence into a score."""
 
-    def __init__(self, models: ClassModels, evidence: np.ndarray, toxic: np.ndarray) -> None:
+    def __init__(self, models: Callable[[], ClassModels], evidence: np.ndarray, toxic: np.ndarray) -> None:
         self.models = models
         self.middle, self.spread = evidence.mean(axis=0), evidence.std(axis=0) + 1e-6
         x = self._scaled(evidence)
@@ -150,8 +153,8 @@ class ToxicityModel:
     def _scaled(self, evidence: np.ndarray) -> np.ndarray:
         return np.column_stack(((evidence - self.middle) / self.spread, np.ones(len(evidence))))
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(1 / (1 + np.exp(-np.clip(self._scaled(self.models.evidence(texts)) @ self.curve, -30, 30))))
+    def score(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self._scaled(evidence) @ self.curve, -30, 30)))
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id") -> ToxicityModel | None:
@@ -189,20 +192,25 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     loaded = shared(docs.sparkSession, models)
 
     def gather():
-        return lambda texts: pa.array(loaded().evidence(texts).tolist(), pa.list_(pa.float64()))
+        known = loaded()
+        return lambda texts: pa.array(known.evidence(texts).tolist(), pa.list_(pa.float64()))
 
     held = sample.where("NOT counted").select("toxic", text_udf(gather, "array<double>")("text").alias("x")).toPandas()
     x = np.array(held["x"].tolist()).reshape(-1, 3)
-    return ToxicityModel(models, x, held["toxic"].to_numpy()) if len(x) else None
+    return ToxicityModel(loaded, x, held["toxic"].to_numpy()) if len(x) else None
 
 
-def toxicity_of(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> Column:
-    """Score of the texts of ``docs`` from 0 to 1; higher is likelier toxic.
+def toxicity_of(model: ToxicityModel | None, text_col: str = "text") -> Column:
+    """Score of a column of texts from 0 to 1; higher is likelier toxic.
 
     Null and empty texts score as texts without any evidence. Without a model
     every score is 0.
     """
     if model is None:
         return F.lit(0.0)
-    loaded = shared(docs.sparkSession, model)
-    return text_udf(lambda: loaded().score, "double", SLICE)(F.col(text_col))
+
+    def make():
+        known = model.models()
+        return lambda texts: pa.array(model.score(known.evidence(texts)))
+
+    return text_udf(make, "double", SLICE)(F.col(text_col))
