@@ -21,6 +21,7 @@ HEX = "[0-9a-f]{24,}"
 TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 MARGIN = 0.5
+PRIOR = 16.0
 FIRST, LETTERS = 32, 96
 
 
@@ -70,14 +71,21 @@ def train(samples: DataFrame) -> list[float]:
     counts = steps.groupBy("step").agg(
         F.count_if("is_random").alias("r"), F.count_if(~F.col("is_random")).alias("o")
     )
-    first = F.floor(F.col("step") / LETTERS).alias("first")
-    totals = counts.groupBy(first).agg(F.sum("r").alias("all_r"), F.sum("o").alias("all_o"))
     cells = samples.sparkSession.range(LETTERS * LETTERS).withColumnRenamed("id", "step")
-    table = cells.join(counts, "step", "left").withColumn("first", F.floor(F.col("step") / LETTERS))
-    table = table.join(totals, "first", "left").na.fill(0)
-    share = lambda n, total: F.log((F.col(n) + 0.5) / (F.col(total) + 0.5 * 64))
-    ratio = (share("r", "all_r") - share("o", "all_o")).alias("ratio")
-    return [r.ratio for r in table.select("step", ratio).orderBy("step").collect()]
+    table = cells.join(counts, "step", "left").na.fill(0)
+    table = table.withColumn("first", F.floor(F.col("step") / LETTERS)).withColumn("second", F.col("step") % LETTERS)
+    for kind in ("r", "o"):
+        by_first = table.groupBy("first").agg(F.sum(kind).alias(f"{kind}_first"))
+        by_second = table.groupBy("second").agg(F.sum(kind).alias(f"{kind}_second"))
+        table = table.join(by_first, "first").join(by_second, "second")
+    totals = counts.agg(F.coalesce(F.sum("r"), F.lit(0)).alias("r"), F.coalesce(F.sum("o"), F.lit(0)).alias("o")).first()
+
+    def log_p(kind: str) -> Column:
+        """A character's share after its neighbour, drawn towards its share anywhere."""
+        anywhere = (F.col(f"{kind}_second") + 0.5) / (totals[kind] + 0.5 * LETTERS)
+        return F.log((F.col(kind) + PRIOR * anywhere) / (F.col(f"{kind}_first") + PRIOR))
+
+    return [r.ratio for r in table.select("step", (log_p("r") - log_p("o")).alias("ratio")).orderBy("step").collect()]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", into: str = "secrets") -> DataFrame:
