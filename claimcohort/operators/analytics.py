@@ -10,6 +10,8 @@ top-k merged at the end, never as a single-task window over all rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,20 +179,24 @@ def index_code_system_mix(profile: DataFrame, events: DataFrame, codes: DataFram
     )
 
 
-def cohort_retention(profile: DataFrame, horizons: tuple[int, ...] = (3, 6, 12),
-                     months: int = 1) -> DataFrame:
+def cohort_retention(profile: DataFrame, events: DataFrame, horizons: tuple[int, ...] = (3, 6, 12),
+                     months: int = 1, as_of: date | None = None) -> DataFrame:
     """Share of incident patients still observed some months after their index month.
 
     A patient is retained at horizon k when their last dated event falls k or
     more calendar months after the index month. ``followup_complete`` tells
     whether the index month plus k months is no later than the month of the
-    latest event date in the profile; for later horizons the share is a lower
-    bound, since the data end before the follow-up does.
+    latest event; for later horizons the share is a lower bound, since the
+    data end before the follow-up does. Events after ``as_of`` (default:
+    today) carry placeholder dates and count for neither.
     """
-    end_date = profile.agg(F.max("last_claim_date")).scalar()
-    incident = washout_filter(profile, months=months).select(
+    today = F.current_date() if as_of is None else F.lit(as_of)
+    last = events.where(F.col("claim_date") <= today).groupBy("patient_id").agg(F.max("claim_date").alias("_last"))
+    end_date = last.agg(F.max("_last")).scalar()
+    incident = washout_filter(profile, months=months).where(F.col("aml_any_init_date") <= today)
+    incident = incident.join(last, "patient_id").select(
         year_month("aml_any_init_date").alias("index_month"),
-        month_gap("aml_any_init_date", "last_claim_date").alias("_seen"),
+        month_gap("aml_any_init_date", "_last").alias("_seen"),
         month_gap("aml_any_init_date", end_date).alias("_room"),
         F.explode(F.array(*[F.lit(k) for k in horizons])).alias("horizon_months"),
     )
@@ -212,6 +218,57 @@ def cohort_retention(profile: DataFrame, horizons: tuple[int, ...] = (3, 6, 12),
     )
 
 
+def treatment_after_index(profile: DataFrame, events: DataFrame, days: int = 90, months: int = 1) -> DataFrame:
+    """Procedures that incident patients received in the days after their index date.
+
+    One row per index month and code, trimmed and upper-cased, with the
+    distinct patients and their share of the month's incident patients. The
+    index date itself does not count: its procedures belong to the diagnosis.
+    """
+    incident = washout_filter(profile, months=months).select(
+        "patient_id",
+        F.col("aml_any_init_date").alias("_index_date"),
+        year_month("aml_any_init_date").alias("index_month"),
+    )
+    code = F.upper(F.trim("code"))
+    billed = events.where((F.col("code_type") == "proc") & (code != "") & (code != "NULL"))
+    after = F.date_diff("claim_date", "_index_date")
+    treated = (
+        billed.select("patient_id", "claim_date", code.alias("code"))
+        .join(incident, "patient_id")
+        .where(after.between(1, days))
+        .groupBy("index_month", "code")
+        .agg(F.count_distinct("patient_id").alias("patients"))
+    )
+    whole = incident.groupBy("index_month").agg(F.count_distinct("patient_id").alias("_all"))
+    return treated.join(whole, "index_month").select(
+        "index_month", "code", "patients", (F.col("patients") / F.col("_all")).alias("share")
+    )
+
+
+def washout_sensitivity_by_feed(
+    profile: DataFrame, events: DataFrame, washouts: tuple[int, ...] = (1, 3, 6, 12)
+) -> DataFrame:
+    """Incident patients per month and washout, split by the feeds of the patient's first claim.
+
+    A patient whose first day has claims in several feeds counts under each.
+    """
+    first = profile.where(F.col("aml_any") == 1).select(
+        "patient_id",
+        F.col("first_claim_date").alias("_first"),
+        year_month("aml_any_init_date").alias("month"),
+        month_gap("first_claim_date", "aml_any_init_date").alias("_gap"),
+    )
+    starts = events.select("patient_id", F.col("claim_date").alias("_first"), "source").distinct()
+    return (
+        first.join(starts, ["patient_id", "_first"])
+        .withColumn("washout_months", F.explode(F.array(*[F.lit(w) for w in washouts])))
+        .where(F.col("_gap") >= F.col("washout_months"))
+        .groupBy("washout_months", "source", "month")
+        .agg(F.count_distinct("patient_id").alias("pat_count"))
+    )
+
+
 def feed_overlap(events: DataFrame) -> DataFrame:
     """Patients per combination of feeds that carried their events."""
     per_patient = events.groupBy("patient_id").agg(

@@ -269,7 +269,20 @@ def index_code_system_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Incident patients still observed 3, 6 and 12 months after their index month."""
-    return A.cohort_retention(_study_reusing_events(spark, base).patient_profile)
+    study = _study_reusing_events(spark, base)
+    return A.cohort_retention(study.patient_profile, study.events)
+
+
+def treatment_after_index(spark: SparkSession, base: str) -> DataFrame:
+    """Procedures billed to incident patients within 90 days after their index date."""
+    study = _study_reusing_events(spark, base)
+    return A.treatment_after_index(study.patient_profile, study.events)
+
+
+def washout_sensitivity_by_feed(spark: SparkSession, base: str) -> DataFrame:
+    """How much each feed's shorter history inflates incidence."""
+    study = _study_reusing_events(spark, base)
+    return A.washout_sensitivity_by_feed(study.patient_profile, study.events)
 
 
 def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
@@ -441,7 +454,8 @@ def provider_referral_rank(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, base: str, table: str):
-    return S.feed_stream(spark, base, table, pattern=f"{table}.parquet")
+    # A glob makes the source take the table as one file or as a folder of part files.
+    return S.feed_stream(spark, f"{base}/{table}.parque[t]", table)
 
 
 def _paths(spark: SparkSession, job: str, base: str):

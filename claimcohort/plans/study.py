@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimcohort.operators.cohort import (
     cohort_combined,
@@ -110,18 +112,28 @@ def build_study(feeds: Feeds, codes: DataFrame, opts: StudyOptions = DEFAULT,
     return Study(cw, ch, cn, combined, hw, hh, hn, events, profile, report)
 
 
+# Raise this when a change to the study's logic makes stored tables stale.
+STUDY_VERSION = 2
+
+
 class StudyStopped(RuntimeError):
     """Raised by ``run_study`` when asked to stop after a stage."""
 
 
 def input_fingerprint(feeds: Feeds, codes: DataFrame, opts: StudyOptions) -> str:
-    """Stable id of a study's inputs: the files it reads and its options."""
-    files = []
+    """Stable id of a study's inputs: the files it reads, their sizes and times, its options and its logic.
+
+    Spark lists the files without opening them and reduces the list to one
+    row, so only their names reach the driver.
+    """
+    files: list[str] = []
     for name in ("claim_record", "claims_header", "claims_detail", "claim_patient",
                  "claim_diagnosis", "service_line"):
         files += sorted(feeds.table(name).inputFiles())
     files += sorted(codes.inputFiles())
-    digest = hashlib.sha256("\n".join([*files, repr(opts)]).encode()).hexdigest()
+    listed = codes.sparkSession.read.format("binaryFile").load([unquote(f) for f in files])
+    state = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    digest = hashlib.sha256(repr((STUDY_VERSION, tuple(state), opts)).encode()).hexdigest()
     return digest[:24]
 
 

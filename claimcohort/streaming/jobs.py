@@ -61,17 +61,12 @@ class StreamPaths:
         return f"{self.root}/sinks/{name}"
 
 
-def feed_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None,
-                pattern: str | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed table read as a stream of files with its declared schema.
 
-    ``folder`` holds the table's files; ``pattern`` (default
-    ``<table>.parquet``, or ``*.parquet`` when the folder is the table's own)
-    selects them.
+    ``folder`` holds the table's files; it may be a glob.
     """
     reader = spark.readStream.schema(FEED_SCHEMAS[table])
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

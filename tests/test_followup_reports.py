@@ -62,7 +62,10 @@ def test_cohort_retention_by_hand(spark):
         ("X6", 1, None, "2020-02-10", "2020-06-01"),
     ]
     profile = spark.createDataFrame([(r[0], r[1], *[d(x) for x in r[2:]]) for r in rows], PROFILE)
-    got = rows_of_spark(A.cohort_retention(profile))
+    dates = [(r[0], None, x, None, "wide", "diag", "X1", None) for r in rows for x in (r[2], r[4]) if x]
+    dates.append(("X2", None, "2099-12-31", None, "wide", "diag", "X1", None))  # a placeholder date
+    events = spark.createDataFrame([(*r[:2], d(r[2]), *r[3:]) for r in dates], EVENTS)
+    got = rows_of_spark(A.cohort_retention(profile, events, as_of=d("2021-01-01")))
     # index_month, horizon_months, patients, retained, retained_share, followup_complete
     assert as_bag(got) == as_bag(
         [
@@ -102,3 +105,47 @@ def test_index_code_system_mix_by_hand(spark):
     )
     got = rows_of_spark(A.index_code_system_mix(profile, events, codes))
     assert as_bag(got) == as_bag([(202005, "ICD10", 2), (202005, "ICD9", 1)])
+
+
+def test_treatment_after_index_by_hand(spark):
+    profile = spark.createDataFrame(
+        [
+            ("Z1", 1, d("2020-01-01"), d("2020-05-03"), d("2020-09-01")),
+            ("Z2", 1, d("2020-01-01"), d("2020-05-10"), d("2020-09-10")),
+            ("Z3", 1, d("2020-05-01"), d("2020-05-12"), d("2020-06-12")),
+        ],
+        PROFILE,
+    )
+    rows = [
+        ("Z1", "2020-05-03", "proc", "J1"),
+        ("Z1", "2020-05-04", "proc", " j1 "),
+        ("Z1", "2020-08-01", "proc", "J1"),
+        ("Z2", "2020-08-08", "proc", "J1"),
+        ("Z2", "2020-08-09", "proc", "J2"),
+        ("Z2", "2020-05-11", "diag", "J3"),
+        ("Z2", "2020-05-11", "proc", "null"),
+        ("Z2", "2020-05-11", "proc", "J4"),
+        ("Z3", "2020-05-13", "proc", "J4"),
+        ("Z1", None, "proc", "J4"),
+    ]
+    events = spark.createDataFrame([(p, "c", x and d(x), "N", "wide", t, c, None) for p, x, t, c in rows], EVENTS)
+    got = rows_of_spark(A.treatment_after_index(profile, events))
+    assert as_bag(got) == as_bag([(202005, "J1", 2, 1.0), (202005, "J4", 1, 0.5)])
+
+
+def test_washout_sensitivity_by_feed_by_hand(spark):
+    profile = spark.createDataFrame(
+        [
+            ("Z1", 1, d("2020-01-31"), d("2020-04-01"), d("2020-09-01")),
+            ("Z2", 1, d("2019-01-01"), d("2020-04-10"), d("2020-09-10")),
+            ("Z3", None, d("2019-01-01"), None, d("2020-06-12")),
+        ],
+        PROFILE,
+    )
+    rows = [("Z1", "2020-01-31", "wide"), ("Z1", "2020-01-31", "header"), ("Z1", "2020-02-01", "normalized"),
+            ("Z2", "2019-01-01", "wide"), ("Z2", "2019-01-01", "wide"), ("Z3", "2019-01-01", "wide")]
+    events = spark.createDataFrame([(p, "c", d(x), "N", f, "diag", "X", None) for p, x, f in rows], EVENTS)
+    got = rows_of_spark(A.washout_sensitivity_by_feed(profile, events))
+    want = [(1, "wide", 202004, 2), (1, "header", 202004, 1), (3, "wide", 202004, 2), (3, "header", 202004, 1),
+            (6, "wide", 202004, 1), (12, "wide", 202004, 1)]
+    assert as_bag(got) == as_bag(want)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 import pytest
 
+from claimcohort.plans import queries as Q
 from claimcohort.plans.queries import _inputs
 from claimcohort.plans.study import STORED_TABLES, StudyStopped, build_study, run_study
 from claimcohort.sources.store import TableStore
@@ -61,3 +64,14 @@ def test_resume_after_stop_equals_clean_run(spark, sf0001, stage):
         assert as_bag(rows_of_spark(store.read(name))) == as_bag(rows_of_spark(df)), name
     assert rows_of_spark(run.report) == rows_of_spark(clean.monthly_incidence)
     assert rows_of_spark(again.report) == rows_of_spark(clean.monthly_incidence)
+
+
+def test_replaced_input_files_give_a_new_report(spark, sf0001, sf001):
+    folder = tempfile.mkdtemp(prefix="claimcohort-inputs-")
+    for source in (sf0001, sf001):
+        for table in os.listdir(source):
+            if table.startswith(("claim", "service", "dx")):
+                shutil.copyfile(os.path.join(source, table), os.path.join(folder, table))
+        spark.catalog.refreshByPath(folder)
+        got = rows_of_spark(Q.aml_study_restart(spark, folder))
+        assert as_bag(got) == as_bag(rows_of_spark(Q.monthly_incidence(spark, source)))
