@@ -25,7 +25,7 @@ SAMPLE_DOCUMENTS = 4_000
 SAMPLE_WORDS = 40_000
 LETTERS = byte_class(rb"[a-z\x80-\xff]")
 PIECE = 24
-SLICE = 12 << 20
+SLICE = 8 << 20
 RESULT = pa.struct({"lang": pa.string(), "score": pa.float64()})
 
 

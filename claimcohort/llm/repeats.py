@@ -28,6 +28,7 @@ from claimcohort.sources.store import checkpointed
 GRAM = 24
 PLACE_BITS = 32
 BINS = 1024
+SLICE = 2 << 20
 SEGMENT = pa.struct({"anchor": pa.int64(), "hash": pa.int64(), "start": pa.int32(), "windows": pa.int32()})
 
 
@@ -82,7 +83,7 @@ def _segments_of(docs: DataFrame, text: Column, length: int) -> DataFrame:
 
         return work
 
-    found = text_udf(make, "array<struct<anchor:long,hash:long,start:int,windows:int>>")
+    found = text_udf(make, "array<struct<anchor:long,hash:long,start:int,windows:int>>", SLICE)
     return docs.select("key", F.explode(found(text)).alias("s")).select("key", "s.*")
 
 

@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 from claimcohort.llm.texts import RollingHash, byte_class, distinct, shared, text_udf, words
 from claimcohort.sources.store import checkpointed
 
-SAMPLE_DOCUMENTS = 8_000
+SAMPLE_DOCUMENTS = 6_000
 LETTERS = byte_class(rb"[a-z\x80-\xff]")
 ORDER = 10
 BACKOFF = (6, 4, 2, 1)
 DISCOUNT = 0.75
 TOP_SHARE = 0.01
 RIDGE = 0.01
-SLICE = 12 << 20
+SLICE = 8 << 20
 
 
 class _Counts:
