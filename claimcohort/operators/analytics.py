@@ -465,8 +465,6 @@ def approx_top_codes(events: DataFrame, min_share: float = 0.0075) -> DataFrame:
     are exact; only pairs at or above ``min_share`` are kept.
     """
     counts = events.groupBy("code", "code_type").agg(F.count(F.lit(1)).alias("_n"))
-    # The total is summed over the per-code counts, which the coding systems
-    # bound, so the events are read once and this window stays small.
-    total = F.sum("_n").over(Window.partitionBy())
+    total = counts.agg(F.sum("_n")).scalar()
     shares = counts.select("code", "code_type", (F.col("_n") / total).alias("share_estimate"))
     return shares.where(F.col("share_estimate") >= F.lit(min_share))

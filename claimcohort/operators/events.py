@@ -14,8 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcohort.operators.history import HEADER_PROCEDURES
-from claimcohort.operators.layout import HEADER, NORMALIZED, WIDE, slot_code
+from claimcohort.operators.history import HEADER_PROCEDURES, header_claims, normalized_claim_lines, wide_claims
+from claimcohort.operators.layout import (
+    HEADER,
+    NORMALIZED,
+    WIDE,
+    normalized_claim_date,
+    normalized_code,
+    slot_code,
+)
 from claimcohort.options import DEFAULT, StudyOptions
 from claimcohort.sources.schemas import (
     DETAIL_PROCEDURE_SLOTS,
@@ -84,17 +91,46 @@ def normalized_code_rows(history: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def feed_events(wide: DataFrame | None, header: DataFrame | None, normalized: DataFrame | None,
+def normalized_claim_codes(patients: DataFrame, diagnoses: DataFrame, lines: DataFrame,
+                           opts: StudyOptions = DEFAULT, cohort: DataFrame | None = None) -> DataFrame:
+    """Distinct codes of normalized claims, without pairing diagnoses with service lines.
+
+    Holds the same distinct rows as ``normalized_code_rows`` over the crossed
+    claims. Each line gives its procedure and its date; a claim's diagnoses
+    are then attached once per distinct date, not once per line.
+    """
+    dated = normalized_claim_lines(patients, lines, opts, cohort).select(
+        "patient_id",
+        F.col("claimid").alias("claim_number"),
+        normalized_claim_date(opts=opts).alias("claim_date"),
+        F.explode(
+            F.array(
+                F.struct(F.lit(DIAG).alias("code_type"), F.lit(None).cast("string").alias("code")),
+                F.struct(F.lit(PROC).alias("code_type"), normalized_code("procedurecode", opts).alias("code")),
+            )
+        ).alias("_c"),
+    )
+    rows = dated.select("patient_id", "claim_number", "claim_date", "_c.code_type", "_c.code").where(
+        (F.col("code_type") == DIAG) | F.col("code").isNotNull()
+    ).distinct()
+    dx = diagnoses.select("claimid", normalized_code("diagnosiscode", opts).alias("_dx"))
+    attached = rows.join(dx, (rows["claim_number"] == dx["claimid"]) & (rows["code_type"] == DIAG), "left")
+    return attached.select(
+        "patient_id", "claim_number", "claim_date", "code_type", F.coalesce("code", "_dx").alias("code")
+    ).where(F.col("code").isNotNull())
+
+
+def feed_events(wide: DataFrame | None, header: DataFrame | None, normalized_codes: DataFrame | None,
                 opts: StudyOptions = DEFAULT) -> DataFrame:
-    """Untagged events of the three history extracts, stacked in the shared layout."""
+    """Untagged events of the wide and header extracts and the normalized feed's codes, stacked."""
     parts = []
     if wide is not None:
         parts.append(wide_code_rows(wide, opts).withColumn("source", F.lit(WIDE)))
     if header is not None:
         parts.append(header_code_rows(header, opts).withColumn("source", F.lit(HEADER)))
-    if normalized is not None:
+    if normalized_codes is not None:
         parts.append(
-            normalized_code_rows(normalized)
+            normalized_codes
             .withColumn("npi", F.lit(""))
             .withColumn("source", F.lit(NORMALIZED))
         )
@@ -137,9 +173,9 @@ def sort_events(events: DataFrame) -> DataFrame:
     return events.orderBy(*timeline_order())
 
 
-def build_events(wide, header, normalized, codes: DataFrame, opts: StudyOptions = DEFAULT) -> DataFrame:
-    """Deduplicated, tagged events of the given history extracts (unsorted)."""
-    return dedupe_events(tag_codes(feed_events(wide, header, normalized, opts), codes, opts))
+def build_events(wide, header, normalized_codes, codes: DataFrame, opts: StudyOptions = DEFAULT) -> DataFrame:
+    """Deduplicated, tagged events of two history extracts and the normalized feed's code rows (unsorted)."""
+    return dedupe_events(tag_codes(feed_events(wide, header, normalized_codes, opts), codes, opts))
 
 
 def population_events(feeds, codes: DataFrame, opts: StudyOptions = DEFAULT) -> DataFrame:
@@ -148,10 +184,8 @@ def population_events(feeds, codes: DataFrame, opts: StudyOptions = DEFAULT) ->
     Like the cohort event log but without a cohort restriction; rows whose
     patient key is NULL are left out.
     """
-    from claimcohort.operators.history import header_claims, normalized_claims, wide_claims
-
     known = F.col("patient_id").isNotNull()
     wide = wide_claims(feeds.claim_record, opts).where(known)
     header = header_claims(feeds.claims_header, feeds.claims_detail, opts).where(known)
-    normalized = normalized_claims(feeds.claim_patient, feeds.claim_diagnosis, feeds.service_line, opts)
+    normalized = normalized_claim_codes(feeds.claim_patient, feeds.claim_diagnosis, feeds.service_line, opts)
     return build_events(wide, header, normalized, codes, opts)

@@ -134,7 +134,7 @@ def referral_edges(claims: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_iter: int = 1000, checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
@@ -144,9 +144,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     node carrying its old rank forward. A single aggregation then yields the
     incoming contributions, the pooled dangling mass (one number, read by the
     driver) and the previous rank for the convergence test. Iteration stops
-    when no rank changes by more than ``tol`` relative in one round.
+    when no rank changes by more than ``tol`` relative in one round; ranks
+    that have not settled after ``max_iter`` rounds raise an error.
     """
     spark = edges.sparkSession
+    edges = _checkpointed(edges)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     nodes = (
         edges.select(F.col("src").alias("node"))
@@ -200,6 +202,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
             ranks = _checkpointed(ranks)
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} rounds")
     ranks = _checkpointed(ranks)
     if previous is not None:
         previous.unpersist()

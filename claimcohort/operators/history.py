@@ -116,16 +116,14 @@ def history_header(headers: DataFrame, details: DataFrame, cohort: DataFrame,
     return header_claims(headers, details, opts, cohort=cohort)
 
 
-def normalized_claims(patients: DataFrame, diagnoses: DataFrame, lines: DataFrame,
-                      opts: StudyOptions = DEFAULT, cohort: DataFrame | None = None) -> DataFrame:
-    """Normalized claims crossed with their diagnoses and service lines.
+def normalized_claim_lines(patients: DataFrame, lines: DataFrame, opts: StudyOptions = DEFAULT,
+                           cohort: DataFrame | None = None) -> DataFrame:
+    """Normalized claims, one row per service line, or one with NULL line fields.
 
     Claims are the distinct (patient, claim id, process date) rows that have
-    all three. Each claim pairs with every diagnosis and every line of its
-    claim id, so it yields max(1, diagnoses) x max(1, lines) rows. Copies
-    are collapsed map-side before the deduplication shuffle, and the child
-    joins are planner-placed shuffles, so adaptive execution can split a
-    claim id that holds a large share of the rows.
+    all three. Copies are collapsed map-side before the deduplication
+    shuffle, and the join is a planner-placed shuffle, so adaptive execution
+    can split a claim id that holds a large share of the rows.
     """
     claims = patients.select(
         normalized_patient_id(opts).alias("patient_id"), "claimid", "processdate"
@@ -136,8 +134,6 @@ def normalized_claims(patients: DataFrame, diagnoses: DataFrame, lines: DataFram
     )
     if cohort is not None:
         claims = claims.join(cohort.select("patient_id"), "patient_id", "left_semi")
-    claims = claims.distinct()
-    dx = diagnoses.select("claimid", "diagnosiscode")
     sl = lines.select(
         "claimid",
         "servicestart",
@@ -145,7 +141,18 @@ def normalized_claims(patients: DataFrame, diagnoses: DataFrame, lines: DataFram
         "drugcode",
         "procedurecode",
     )
-    crossed = claims.join(dx, "claimid", "left").join(sl, "claimid", "left")
+    return claims.distinct().join(sl, "claimid", "left")
+
+
+def normalized_claims(patients: DataFrame, diagnoses: DataFrame, lines: DataFrame,
+                      opts: StudyOptions = DEFAULT, cohort: DataFrame | None = None) -> DataFrame:
+    """Normalized claims crossed with their diagnoses and service lines.
+
+    Each claim pairs with every diagnosis and every line of its claim id, so
+    it yields max(1, diagnoses) x max(1, lines) rows.
+    """
+    dx = diagnoses.select("claimid", "diagnosiscode")
+    crossed = normalized_claim_lines(patients, lines, opts, cohort).join(dx, "claimid", "left")
     return crossed.select(
         "patient_id",
         F.col("claimid").alias("claim_number"),

@@ -1,9 +1,7 @@
 """Models over the profiled cohort: AML onset prediction and care-pattern clusters.
 
-Features are built with Spark's own functions: events are counted per
-(patient, hashed code bucket), so a patient's feature row holds at most
-``buckets`` counts however many events the patient has, and the dense
-vector is assembled JVM-side before ``pyspark.ml`` fits the model.
+Features are built with Spark's own functions and stay JVM-side until
+``pyspark.ml`` fits the model; each code is a feature of its own.
 Train and test patients are split by a hash of patient_id, which makes the
 split reproducible and independent of partitioning.
 """
@@ -13,71 +11,82 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcohort.functions import month_gap
+from claimcohort.sources.store import checkpointed
 
 GROUPS = ("AML", "AML_ABN", "AML_DYSP", "OTHER_ML", "UNSPEC_ML")
 
 
-def _dense(pairs: DataFrame, key: str, index: str, value: str, size: int) -> DataFrame:
-    """(key, array of ``size`` values) from sparse (key, index, value) rows."""
-    per_key = pairs.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(index, value))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    return per_key.select(key, dense.alias("_x"))
-
-
 def _in_test_split(test_share: int, seed: int):
     return F.abs(F.xxhash64(F.lit(seed), F.col("patient_id"))) % 100 < test_share
 
 
-def onset_examples(profile: DataFrame, events: DataFrame, buckets: int = 256) -> DataFrame:
-    """One row per profiled patient: label and features from codes before the cutoff.
+def onset_examples(profile: DataFrame, events: DataFrame, window_days: int = 90) -> DataFrame:
+    """One row per patient still free of AML after a first window: label and codes of that window.
 
-    label is 1 for patients whose first AML event comes at least one
-    calendar month after their first claim. The cutoff is that index date
-    for positives and the day after the last claim otherwise; only events
-    dated before it count, and AML-tagged events never count, so the label
-    cannot leak into the features.
+    Every patient's window is the first ``window_days`` days from the first
+    claim, so its length tells nothing about the label. label is 1 for
+    patients whose first AML event comes after the window. Patients with AML
+    inside it or without a date are left out, and so are patients without a
+    dated claim.
+    ``codes`` holds the distinct codes of the window, each marked as
+    diagnosis or procedure, so however many events a patient has, the array
+    is bounded by the coding systems.
     """
     labels = profile.select(
         "patient_id",
-        F.when((F.col("aml_any") == 1) & (month_gap("first_claim_date", "aml_any_init_date") >= 1), 1.0)
-        .otherwise(0.0)
-        .alias("label"),
-        F.when(F.col("aml_any_init_date").isNotNull(), F.col("aml_any_init_date"))
-        .otherwise(F.date_add("last_claim_date", 1))
-        .alias("_cutoff"),
-    ).where(F.col("_cutoff").isNotNull())
-    before = events.join(labels.select("patient_id", "_cutoff"), "patient_id").where(
-        (F.col("claim_date") < F.col("_cutoff")) & ~F.coalesce(F.col("aml_group").ilike("AML"), F.lit(False))
+        F.date_add("first_claim_date", window_days).alias("_end"),
+        F.col("aml_any_init_date").alias("_onset"),
+        F.col("aml_any").isNotNull().alias("_aml"),
+    ).where(F.when(F.col("_aml") | F.col("_onset").isNotNull(), F.col("_onset") >= F.col("_end")).otherwise(
+        F.col("_end").isNotNull()
+    ))
+    early = (
+        events.join(labels.select("patient_id", "_end"), "patient_id")
+        .where(F.col("claim_date") < F.col("_end"))
+        .groupBy("patient_id")
+        .agg(F.collect_set(F.concat_ws(":", "code_type", "code")).alias("codes"))
     )
-    bucket = (F.abs(F.xxhash64(F.concat_ws("|", "code_type", "code"))) % buckets).cast("int")
-    counts = before.groupBy("patient_id", bucket.alias("_b")).agg(F.log1p(F.count(F.lit(1))).alias("_v"))
-    features = _dense(counts, "patient_id", "_b", "_v", buckets)
-    return labels.join(features, "patient_id", "left").select(
+    return labels.join(early, "patient_id", "left").select(
         "patient_id",
-        "label",
-        array_to_vector(F.coalesce("_x", F.array_repeat(F.lit(0.0), buckets))).alias("features"),
+        F.col("_onset").isNotNull().cast("double").alias("label"),
+        F.coalesce("codes", F.array().cast("array<string>")).alias("codes"),
     )
 
 
 def aml_onset_model(profile: DataFrame, events: DataFrame, test_share: int = 25, seed: int = 11,
-                    buckets: int = 256) -> tuple[DataFrame, float]:
-    """Fit logistic regression on training patients; score held-out patients.
-
-    Returns the held-out rows (patient_id, label, score, prediction) and the
-    held-out area under the ROC curve.
+                    window_days: int = 90, min_patients: int = 5) -> tuple[DataFrame, float]:
+    """Predict later AML from early codes: fit on training patients, score held-out patients.
+
+    Each code that at least ``min_patients`` training patients have is a
+    feature of its own. Returns the held-out rows (patient_id, label, score,
+    prediction, heldout_auc) and the held-out area under the ROC curve, NaN
+    if all held-out patients have one label. Without training patients there
+    is nothing to learn, and no row is returned.
     """
-    examples = onset_examples(profile, events, buckets)
+    # The examples are written once; fitting, scoring and checking read that copy.
+    examples = checkpointed(onset_examples(profile, events, window_days))
     test = _in_test_split(test_share, seed)
-    model = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(examples.where(~test))
-    scored = model.transform(examples.where(test))
-    positives = scored.where(F.col("label") == 1).limit(1).count()
-    negatives = scored.where(F.col("label") == 0).limit(1).count()
-    auc = BinaryClassificationEvaluator().evaluate(scored) if positives and negatives else float("nan")
+    train = examples.where(~test)
+    if train.isEmpty():
+        none = "patient_id string, label int, score double, prediction int, heldout_auc double"
+        return examples.sparkSession.createDataFrame([], none), float("nan")
+    # An entry that every patient has keeps the vocabulary from being empty.
+    terms = F.array_append("codes", F.lit(""))
+    vocabulary = (
+        train.select(F.explode("codes").alias("code")).groupBy("code").count().where(F.col("count") >= min_patients)
+    )
+    known = [r.code for r in vocabulary.select("code").orderBy("code").collect()]
+    encoder = CountVectorizerModel.from_vocabulary(["", *known], inputCol="terms", outputCol="features")
+    encoded = encoder.transform(examples.withColumn("terms", terms))
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(encoded.where(~test))
+    scored = model.transform(encoded.where(test))
+    classes = scored.agg(F.count_distinct("label")).first()[0]
+    auc = BinaryClassificationEvaluator().evaluate(scored) if classes == 2 else float("nan")
     out = scored.select(
         "patient_id",
         F.col("label").cast("int").alias("label"),

@@ -330,13 +330,17 @@ def approx_lag_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_provider_reach(claims: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Claim rows and approximate distinct patients per billing provider."""
+def approx_provider_reach(claims: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Claim rows and approximate distinct patients per billing provider.
+
+    The sketch of a provider grows with its patients up to 2^log_buckets
+    registers (a standard error under 1 %), so small providers shuffle little.
+    """
     keyed = claims.select("billing_pr_npi", wide_patient_id().alias("patient_id")).where(
         F.col("billing_pr_npi").isNotNull() & F.col("patient_id").isNotNull()
     )
     return keyed.groupBy("billing_pr_npi").agg(
         F.count(F.lit(1)).alias("claim_rows"),
-        F.approx_count_distinct("patient_id", rsd).alias("patients_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", log_buckets)).alias("patients_estimate"),
     )
 

@@ -24,7 +24,7 @@ from claimcohort.operators.cohort import (
     cohort_wide,
     union_cohorts,
 )
-from claimcohort.operators.events import build_events, sort_events
+from claimcohort.operators.events import build_events, normalized_claim_codes, normalized_code_rows, sort_events
 from claimcohort.operators.history import history_header, history_normalized, history_wide
 from claimcohort.operators.incidence import monthly_incidence
 from claimcohort.operators.profile import patient_profile, study_flags
@@ -89,14 +89,16 @@ def build_study(feeds: Feeds, codes: DataFrame, opts: StudyOptions = DEFAULT,
                 reuse_events: bool = False) -> Study:
     """All study tables as one lazy plan.
 
-    With ``reuse_events`` the event log is computed once and checkpointed,
-    and the profile and report are built on the written copy: for reports
-    that read the events more than once (directly and through the profile),
-    so the feeds are scanned and reshaped once instead of once per use.
+    With ``reuse_events`` the cohorts and the event log are computed once and
+    checkpointed, and all later tables are built on the written copies: for
+    reports that read them more than once, so the feeds are matched and
+    reshaped once instead of once per use.
     """
     cw = cohort_wide(feeds.claim_record, codes, opts)
     ch = cohort_header(feeds.claims_header, codes, opts)
     cn = cohort_normalized(feeds.claim_patient, feeds.claim_diagnosis, codes, opts)
+    if reuse_events:
+        cw, ch, cn = checkpointed(cw), checkpointed(ch), checkpointed(cn)
     combined = cohort_combined(cw, ch)
     pull_main, pull_normalized = _pull_cohorts(cw, ch, cn, combined, opts)
     hw = history_wide(feeds.claim_record, pull_main, opts)
@@ -104,7 +106,10 @@ def build_study(feeds: Feeds, codes: DataFrame, opts: StudyOptions = DEFAULT,
     hn = history_normalized(
         feeds.claim_patient, feeds.claim_diagnosis, feeds.service_line, pull_normalized, opts
     )
-    events = build_events(hw, hh, hn, codes, opts)
+    normalized_codes = normalized_claim_codes(
+        feeds.claim_patient, feeds.claim_diagnosis, feeds.service_line, opts, pull_normalized
+    )
+    events = build_events(hw, hh, normalized_codes, codes, opts)
     if reuse_events:
         events = checkpointed(events)
     profile = patient_profile(events, study_flags(opts))
@@ -198,7 +203,7 @@ def run_study(
             feeds.claim_patient, feeds.claim_diagnosis, feeds.service_line, pull_normalized, opts
         ),
     )
-    events = stage("claim_events", lambda: sort_events(build_events(hw, hh, hn, codes, opts)))
+    events = stage("claim_events", lambda: sort_events(build_events(hw, hh, normalized_code_rows(hn), codes, opts)))
     profile = stage("patient_profile", lambda: patient_profile(events, study_flags(opts)))
     for name in INTERMEDIATE_TABLES:
         store.drop(name)

@@ -23,17 +23,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-_VERSION = re.compile(r"^(?P<table>.+)/v=(?P<stamp>\d{20})-(?P<tag>[0-9a-f]{8})-(?P<run>[^/]*)$")
+_VERSION = re.compile(r"^v=(?P<stamp>\d{20}-[0-9a-f]{8})-(?P<run>[^/]*)$")
 _DROPPED = "dropped"
-_SCHEME = re.compile(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?")
-
-
-def _bare(path: str) -> str:
-    """A path without scheme, authority and leading slashes, for comparing listings."""
-    m = _SCHEME.match(path)
-    return (path[m.end():] if m else path).lstrip("/")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -79,7 +71,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict | None = None
 
     @classmethod
     def under_checkpoint_dir(cls, spark: SparkSession, name: str) -> TableStore:
@@ -87,64 +78,32 @@ class TableStore:
 
     # -- committed versions ---------------------------------------------
 
-    def refresh(self) -> None:
-        """Forget the cached listing, e.g. after another job wrote to the store."""
-        self._versions = None
-
-    def _latest(self) -> dict:
+    def _latest(self, names: str = "*") -> dict:
         """name -> (stamp, folder, run) of the newest committed version.
 
-        Version folders are found from their data files (Spark's listing
-        skips hidden files and folders, so half-written ``_temporary`` output
-        never shows); the newest folder of each table whose ``_SUCCESS``
-        marker exists is the committed one.
+        ``names`` is a table name or a pattern with ``*``. Only the commit
+        markers of the matching tables are listed, never their data files.
         """
-        if self._versions is None:
-            try:
-                files = (
-                    self.spark.read.format("binaryFile")
-                    .option("recursiveFileLookup", "true")
-                    .load(self.root)
-                    .select("path")
-                    .collect()
-                )
-            except AnalysisException:
-                files = []
-            prefix = _bare(self.root)
-            candidates: dict = {}
-            for row in files:
-                rel = _bare(row.path)
-                if not rel.startswith(prefix):
-                    continue
-                m = _VERSION.match(rel[len(prefix):].lstrip("/").rsplit("/", 1)[0])
-                if m:
-                    folder = f"{self.root}/{m['table']}/v={m['stamp']}-{m['tag']}-{m['run']}"
-                    candidates.setdefault(m["table"], set()).add((m["stamp"] + m["tag"], folder, m["run"]))
-            latest: dict = {}
-            for table, versions in candidates.items():
-                for entry in sorted(versions, reverse=True):
-                    if self._committed(entry[1]):
-                        latest[table] = entry
-                        break
-            self._versions = latest
-        return self._versions
-
-    def _committed(self, folder: str) -> bool:
-        try:
-            self.spark.read.text(f"{folder}/_SUCCESS")
-        except AnalysisException:
-            return False
-        return True
+        context = self.spark.sparkContext
+        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{names}/v=*/_SUCCESS")
+        latest: dict = {}
+        for marker in markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers) or ():
+            folder = marker.getPath().getParent()
+            table, version = folder.getParent().getName(), folder.getName()
+            m = _VERSION.match(version)
+            if m:
+                entry = (m["stamp"], f"{self.root}/{table}/{version}", m["run"])
+                latest[table] = max(latest.get(table, entry), entry)
+        return latest
 
     def _commit(self, name: str, df: DataFrame, run: str) -> str:
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.root}/{name}/v={stamp}-{run}"
         df.write.mode("errorifexists").parquet(folder)
-        self._latest()[name] = (stamp.replace("-", ""), folder, run)
         return folder
 
     def _live(self, name: str):
-        entry = self._latest().get(name)
+        entry = self._latest(name).get(name)
         if entry is None or entry[2] == _DROPPED:
             return None
         return entry
@@ -160,9 +119,9 @@ class TableStore:
         entry = self._live(name)
         return None if entry is None else self.spark.read.parquet(entry[1])
 
-    def path_of(self, name: str) -> str | None:
-        entry = self._live(name)
-        return None if entry is None else entry[1]
+    def paths(self, names: str) -> list[str]:
+        """Folders of the stored tables whose names match the pattern ``names``."""
+        return [folder for _, folder, run in self._latest(names).values() if run != _DROPPED]
 
     def exists(self, name: str) -> bool:
         return self._live(name) is not None
@@ -172,7 +131,7 @@ class TableStore:
         return None if entry is None or entry[2] == "" else entry[2]
 
     def tables(self) -> list[str]:
-        return sorted(n for n in self._latest() if self._live(n) is not None)
+        return sorted(n for n, (_, _, run) in self._latest().items() if run != _DROPPED)
 
     def drop(self, name: str) -> bool:
         """Remove ``name`` from the store; a missing table is not an error."""

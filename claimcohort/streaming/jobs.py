@@ -178,8 +178,7 @@ class BatchLedger:
         return self.store.write(self.entry(batch_id), rows)
 
     def rows(self) -> DataFrame:
-        prefix = f"{self.name}_batch_"
-        paths = [self.store.path_of(n) for n in self.store.tables() if n.startswith(prefix)]
+        paths = self.store.paths(f"{self.name}_batch_*")
         spark = self.store.spark
         if not paths:
             return spark.createDataFrame([], self.schema)
@@ -222,7 +221,6 @@ def run_header_monthly_claims(spark: SparkSession, headers: DataFrame, paths: St
         store.write("monthly_claims", monthly_claims_from(ledger.rows()))
 
     run_available(headers.writeStream.option("checkpointLocation", paths.checkpoint()).foreachBatch(on_batch))
-    store.refresh()
     return monthly_claims_from(ledger.rows())
 
 
@@ -261,7 +259,6 @@ def run_first_listed_code(spark: SparkSession, headers: DataFrame, codes: DataFr
         upsert_table(store, "alerts", touched, fresh, schema)
 
     run_available(headers.writeStream.option("checkpointLocation", paths.checkpoint()).foreachBatch(on_batch))
-    store.refresh()
     alerts = store.read("alerts")
     return alerts if alerts is not None else spark.createDataFrame([], schema)
 
@@ -291,7 +288,6 @@ def run_profile_upsert(spark: SparkSession, claims: DataFrame, codes: DataFrame,
         upsert_table(store, "patient_profile", touched, fresh, _profile_schema(spark))
 
     run_available(claims.writeStream.option("checkpointLocation", paths.checkpoint()).foreachBatch(on_batch))
-    store.refresh()
     profile = store.read("patient_profile")
     return profile if profile is not None else spark.createDataFrame([], _profile_schema(spark))
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimcohort.functions import month_gap, parse_iso_date
 from claimcohort.operators import analytics as A
+from claimcohort.operators.events import normalized_claim_codes, normalized_code_rows
+from claimcohort.operators.history import normalized_claims
 from claimcohort.operators.incidence import incidence_washout_sweep, monthly_incidence
+from claimcohort.options import ALL_FIXES, DEFAULT
 from claimcohort.plans.queries import _inputs
 from claimcohort.plans.study import build_study
 from compare import as_bag, rows_of_spark
@@ -91,3 +95,13 @@ def test_episode_laws(spark, sf0001):
     for prev, cur in zip(rows, rows[1:]):
         if prev.patient_id == cur.patient_id:
             assert (cur.start_date - prev.end_date).days > 30
+
+
+@pytest.mark.parametrize("opts", [DEFAULT, ALL_FIXES])
+def test_normalized_codes_equal_those_of_crossed_claims(spark, sf0001, opts):
+    feeds, _ = _inputs(spark, sf0001)
+    tables = (feeds.claim_patient, feeds.claim_diagnosis, feeds.service_line, opts)
+    columns = ["patient_id", "claim_number", "claim_date", "code_type", "code"]
+    crossed = normalized_code_rows(normalized_claims(*tables)).select(columns).distinct()
+    direct = normalized_claim_codes(*tables).select(columns).distinct()
+    assert as_bag(rows_of_spark(direct)) == as_bag(rows_of_spark(crossed))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -13,27 +15,55 @@ from claimcohort.plans.study import build_study
 from claimcohort.sources.feeds import read_feeds
 
 
-def test_onset_model_scores_every_held_out_patient(spark, sf001):
-    feeds, codes = _inputs(spark, sf001)
-    s = build_study(feeds, codes)
-    scored, auc = L.aml_onset_model(s.patient_profile, s.events)
-    rows = scored.collect()
-    held_out = s.patient_profile.where(F.abs(F.xxhash64(F.lit(11), "patient_id")) % 100 < 25).count()
-    assert len(rows) == held_out
-    assert all(0.0 <= r.score <= 1.0 for r in rows)
-    assert math.isnan(auc) or 0.0 <= auc <= 1.0
-    # Held-out accuracy is at least that of always predicting the majority class.
-    labels = [r.label for r in rows]
-    majority = max(labels.count(0), labels.count(1)) / len(labels)
-    accuracy = sum(r.label == r.prediction for r in rows) / len(rows)
-    assert accuracy >= majority - 0.1
+PROFILE = "patient_id string, first_claim_date date, aml_any int, aml_any_init_date date"
+EVENTS = "patient_id string, claim_date date, code_type string, code string"
+START = datetime.date(2016, 1, 1)
 
 
-def test_features_ignore_events_from_the_index_date_on(spark, sf0001):
-    feeds, codes = _inputs(spark, sf0001)
-    s = build_study(feeds, codes)
-    examples = L.onset_examples(s.patient_profile, s.events.where(F.col("aml_group").ilike("AML")))
-    assert all(sum(r.features) == 0 for r in examples.collect())
+def _day(n: int) -> datetime.date:
+    return START + datetime.timedelta(days=n)
+
+
+def test_onset_examples_share_one_window(spark):
+    profile = [
+        ("later", START, 1, _day(90)),
+        ("inside", START, 1, _day(89)),
+        ("never", START, None, None),
+        ("undated_onset", START, 1, None),
+        ("undated_claims", None, None, None),
+        ("no_early_codes", START, None, None),
+    ]
+    events = [
+        ("later", _day(0), "diag", "A"), ("later", _day(89), "proc", "A"), ("later", _day(90), "diag", "AML"),
+        ("never", _day(5), "diag", "B"), ("never", _day(5), "diag", "B"), ("never", _day(300), "diag", "C"),
+        ("never", None, "diag", "D"), ("inside", _day(1), "diag", "A"),
+    ]
+    rows = L.onset_examples(spark.createDataFrame(profile, PROFILE), spark.createDataFrame(events, EVENTS)).collect()
+    assert {r.patient_id: (r.label, sorted(r.codes)) for r in rows} == {
+        "later": (1.0, ["diag:A", "proc:A"]),
+        "never": (0.0, ["diag:B"]),
+        "no_early_codes": (0.0, []),
+    }
+
+
+def test_onset_model_learns_an_early_sign(spark):
+    # Invented patients: three in four of those who get AML later have the code SIGN early, one in ten others.
+    draw = random.Random(1)
+    profile, events = [], []
+    for i in range(800):
+        ill = i % 4 == 0
+        profile.append((f"p{i}", START, 1 if ill else None, _day(200) if ill else None))
+        events += [(f"p{i}", _day(draw.randrange(90)), "diag", f"C{draw.randrange(30)}") for _ in range(5)]
+        if draw.random() < (0.75 if ill else 0.1):
+            events.append((f"p{i}", _day(10), "diag", "SIGN"))
+    scored, auc = L.aml_onset_model(spark.createDataFrame(profile, PROFILE), spark.createDataFrame(events, EVENTS))
+    assert auc > 0.7
+    assert 100 < scored.count() < 300
+
+
+def test_onset_model_without_patients(spark):
+    scored, auc = L.aml_onset_model(spark.createDataFrame([], PROFILE), spark.createDataFrame([], EVENTS))
+    assert scored.count() == 0 and math.isnan(auc)
 
 
 def test_clusters_assign_the_nearest_center(spark, sf0001):
