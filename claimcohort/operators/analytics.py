@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimcohort.functions import month_gap, year_month
 from claimcohort.operators.incidence import washout_filter
+from claimcohort.sources.store import checkpointed
 
 
 def _aml(col: str = "aml_group") -> Column:
@@ -464,7 +465,8 @@ def approx_top_codes(events: DataFrame, min_share: float = 0.0075) -> DataFrame:
     bounded by the number of distinct codes per task, so the shares reported
     are exact; only pairs at or above ``min_share`` are kept.
     """
-    counts = events.groupBy("code", "code_type").agg(F.count(F.lit(1)).alias("_n"))
+    # Written once, so that the total does not read the events again.
+    counts = checkpointed(events.groupBy("code", "code_type").agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).scalar()
     shares = counts.select("code", "code_type", (F.col("_n") / total).alias("share_estimate"))
     return shares.where(F.col("share_estimate") >= F.lit(min_share))
