@@ -114,7 +114,7 @@ def patient_code_clusters(events: DataFrame, k: int = 6, seed: int = 5) -> DataF
     Each row carries the patient's features and its cluster's center (the
     k centers are a model parameter of fixed size).
     """
-    features = care_pattern_features(events)
+    features = checkpointed(care_pattern_features(events))
     model = KMeans(k=k, seed=seed, maxIter=40).fit(features)
     spark = events.sparkSession
     centers = spark.createDataFrame(
