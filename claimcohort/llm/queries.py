@@ -81,8 +81,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labelled documents is kept from training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels")
-    model = toxicity.train(docs, labels.where(~_held_out(5, 0)))
-    scored = docs.select("doc_id", _held_out(5, 0).alias("held_out"), toxicity.toxicity_of(model).alias("score"))
+    scored = toxicity.score(docs, labels.where(~_held_out(5, 0))).withColumnRenamed("id", "doc_id")
+    scored = scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

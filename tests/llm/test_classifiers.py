@@ -46,8 +46,10 @@ def test_language_of_held_out_texts(spark, odd_docs, no_docs):
     assert language.keep_known_languages(odd_docs).columns == odd_docs.columns
 
 
-def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("common", [1 << 18, 20])
+def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs, common, monkeypatch):
     """The insults are made up; held-out texts inflect them in new ways."""
+    monkeypatch.setattr(toxicity, "COMMON_WORDS", common)
     rng = random.Random(6)
     rows = []
     for i in range(600):
@@ -57,12 +59,29 @@ def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
         rows.append((i, " ".join(words), int(i % 3 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     labels = docs.select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text"), labels.where("doc_id < 400"))
-    scored = docs.where("doc_id >= 400").withColumn("s", toxicity.toxicity_of(model)).collect()
-    assert sum((r.s >= 0.5) == r.toxic for r in scored) >= 0.97 * len(scored)
-    odd = odd_docs.withColumn("s", toxicity.toxicity_of(model)).collect()
-    assert all(0 <= r.s <= 1 for r in odd)
-    assert toxicity.train(no_docs, labels) is None
+    odd = odd_docs.select(F.col("doc_id") + 1000, "text").toDF("doc_id", "text")
+    found = toxicity.score(docs.select("doc_id", "text").unionByName(odd), labels.where("doc_id < 400")).collect()
+    scored = [r for r in found if 400 <= r.id < 600]
+    assert len(scored) == 200 and len(found) == 600 + odd_docs.count()
+    assert sum((r.score >= 0.5) == rows[r.id][2] for r in scored) >= 0.97 * len(scored)
+    assert all(0 <= r.score <= 1 for r in found)
+    assert toxicity.score(no_docs, labels).count() == 0
+    assert {r.score for r in toxicity.score(odd_docs, labels.limit(0)).collect()} == {0.0}
+
+
+def test_every_labelled_text_teaches_toxic_words(spark, monkeypatch):
+    """Each made-up insult stands in few texts, far more of them than the curve is fitted on."""
+    monkeypatch.setattr(toxicity, "CURVE_DOCUMENTS", 40)
+    rng = random.Random(8)
+    insults = ["".join(rng.choices("bdfghjnprvwz", k=9)) for _ in range(150)]
+    rows = []
+    for i in range(1200):
+        insult = [insults[i // 2 % 150]] if i % 2 else []
+        rows.append((i, " ".join([*made_up(rng, "xx", 20).split(), *insult]), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(docs, docs.where("doc_id < 900")).where("id >= 900").collect()
+    assert len(found) == 300
+    assert sum((r.score >= 0.5) == rows[r.id][2] for r in found) >= 0.97 * len(found)
 
 
 def test_secrets(spark, odd_docs):
