@@ -5,8 +5,8 @@ gives every position a distribution over the languages; a document's
 distribution is the mean over all positions of all its words. The state starts
 anew with each word, so a word gets the same labels wherever it stands and is
 read only once in each slice of texts. Backpropagation through time in numpy
-trains the network on the driver, on a sample of at most ``SAMPLE_WORDS``
-words.
+trains the network on the driver, on about ``LANGUAGE_WORDS`` words of each
+language, so that a rare language is learned in a collection of any size.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcohort.llm.texts import byte_class, distinct, shared, text_udf, words
+from claimcohort.sources.store import checkpointed
 
 UNKNOWN = "und"
-SAMPLE_DOCUMENTS = 4_000
-SAMPLE_WORDS = 40_000
+LANGUAGE_DOCUMENTS = 1_000
+LANGUAGE_WORDS = 10_000
 LETTERS = byte_class(rb"[a-z\x80-\xff]")
 PIECE = 24
 SLICE = 8 << 20
@@ -168,15 +169,19 @@ def _identify(texts: pa.Array, model: ByteTagger | None) -> pa.Array:
     return pa.array(out, RESULT)
 
 
+def _some_of_each(rows: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` random rows of each ``lang``; all of them where there are no more."""
+    sizes = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("size")))
+    return rows.join(sizes, "lang").where(F.rand(11) * F.col("size") < limit).drop("size")
+
+
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> ByteTagger | None:
     """A network trained on words of the labelled ``docs``; None if no row has a label and a word.
 
-    The words come from about ``SAMPLE_DOCUMENTS`` documents, chosen by a hash
-    of their texts.
+    The words come from about ``LANGUAGE_DOCUMENTS`` documents of each language.
     """
     rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    chosen = checkpointed(_some_of_each(rows.where("text IS NOT NULL"), LANGUAGE_DOCUMENTS))
 
     def split(batches):
         for batch in batches:
@@ -186,8 +191,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> By
             lang = batch.column("lang").take(pa.array(found.text[owner]))
             yield pa.record_batch({"lang": lang, "piece": pa.array(pieces, pa.binary())})
 
-    pieces = chosen.mapInArrow(split, "lang string, piece binary").withColumn("order", F.rand(11))
-    sample = pieces.orderBy("order").limit(SAMPLE_WORDS).select("lang", "piece").toPandas()
+    pieces = chosen.mapInArrow(split, "lang string, piece binary")
+    sample = _some_of_each(pieces, LANGUAGE_WORDS).toPandas()
     if sample.empty:
         return None
     names = sorted(sample["lang"].unique())

@@ -46,6 +46,14 @@ def test_language_of_held_out_texts(spark, odd_docs, no_docs):
     assert language.keep_known_languages(odd_docs).columns == odd_docs.columns
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    """Made-up words; one document in 60,000 is in the rare language."""
+    rare = F.col("id") == 31_234
+    text = F.when(rare, "aux oique queoi").otherwise("kalo mitu lomi")
+    docs = spark.range(60_000).select(text.alias("text"), F.when(rare, "zz").otherwise("xx").alias("lang"))
+    assert language.train(docs).languages == ["xx", "zz"]
+
+
 @pytest.mark.parametrize("common", [1 << 18, 20])
 def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs, common, monkeypatch):
     """The insults are made up; held-out texts inflect them in new ways."""
