@@ -24,6 +24,7 @@ from claimcohort.sources.store import checkpointed
 UNKNOWN = "und"
 LANGUAGE_DOCUMENTS = 1_000
 LANGUAGE_WORDS = 10_000
+HELD_FROM = 100
 LETTERS = byte_class(rb"[a-z\x80-\xff]")
 PIECE = 24
 SLICE = 8 << 20
@@ -210,11 +211,31 @@ def language_of(docs: DataFrame, model: ByteTagger | None, text_col: str = "text
     return text_udf(lambda: partial(_identify, model=loaded()), "struct<lang:string,score:double>", SLICE)(F.col(text_col))
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """``docs`` without the rows without a recognisable language or with a score under ``min_score``.
+def lowest_score(docs: DataFrame, model: ByteTagger) -> float:
+    """The least score that ``model`` gives to a sample of the labelled ``docs`` with a letter; 0 if there are none."""
+    sample = _some_of_each(docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text"), LANGUAGE_DOCUMENTS)
+    guess = sample.select(language_of(docs, model).alias("guess")).where(F.col("guess.lang") != UNKNOWN)
+    return guess.agg(F.min("guess.score")).first()[0] or 0.0
 
-    The network learns from the rows that have a language already.
+
+def keep_known_languages(docs: DataFrame, min_score: float | None = None) -> DataFrame:
+    """``docs`` without the rows whose language cannot be told; null languages are filled in.
+
+    The network learns from the rows that have a language already. Texts
+    without a letter go, and so do those that score under ``min_score``,
+    unless the network confirms the language they have. By default that is the
+    least score among labelled documents kept from training, a tenth of each
+    language with at least ``HELD_FROM`` documents. Without any labelled text
+    there is nothing to judge by, and all rows stay as they are.
     """
-    guess = language_of(docs, train(docs))
-    found = docs.withColumn("__guess", guess)
-    return found.where((F.col("__guess.lang") != UNKNOWN) & (F.col("__guess.score") >= min_score)).select(docs.columns)
+    sizes = docs.groupBy("lang").count().where(F.col("count") >= HELD_FROM).select("lang").collect()
+    large = F.col("lang").isin([r.lang for r in sizes if r.lang is not None])
+    held = F.coalesce(large & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(10)) == 0), F.lit(False))
+    model = train(docs.where(~held) if min_score is None else docs)
+    if model is None:
+        return docs
+    least = lowest_score(docs.where(held), model) if min_score is None else min_score
+    guess = F.col("__guess.lang")
+    clear = (F.col("__guess.score") >= least) | F.coalesce(guess == F.col("lang"), F.lit(False))
+    found = docs.withColumn("__guess", language_of(docs, model)).where((guess != UNKNOWN) & clear)
+    return found.withColumn("lang", F.coalesce("lang", guess)).select(docs.columns)

@@ -54,6 +54,19 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert language.train(docs).languages == ["xx", "zz"]
 
 
+def test_unclear_languages_go_and_missing_ones_are_filled(spark):
+    """All words are made up; the unclear texts mix three languages evenly."""
+    rng = random.Random(9)
+    rows = [(i, made_up(rng, lang, 30), lang) for i, lang in enumerate(list(SYLLABLES) * 200)]
+    rows += [(1000 + i, made_up(rng, lang, 30), None) for i, lang in enumerate(list(SYLLABLES) * 5)]
+    rows += [(2000 + i, " ".join(made_up(rng, lang, 10) for lang in SYLLABLES), None) for i in range(15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in language.keep_known_languages(docs).collect()}
+    assert kept == {i: lang or list(SYLLABLES)[i % 1000 % 3] for i, _, lang in rows if i < 2000}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language.keep_known_languages(unlabelled).count() == len(rows)
+
+
 @pytest.mark.parametrize("common", [1 << 18, 20])
 def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs, common, monkeypatch):
     """The insults are made up; held-out texts inflect them in new ways."""
