@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcohort.llm import decontaminate, embeddings, language, mixing, repeats, secrets, sharding, simhash, toxicity, urls
+from claimcohort.llm import (
+    decontaminate,
+    embeddings,
+    filters,
+    language,
+    mixing,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    urls,
+)
 from claimcohort.sources.store import checkpointed
 
 
@@ -133,3 +145,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at every step of each of their 120 orders, by language."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return filters.audit_orders(docs, _table(spark, folder, "labels"))
