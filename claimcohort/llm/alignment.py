@@ -19,7 +19,6 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -199,8 +198,9 @@ class Aligner:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         cut = [STRETCH_END.split(f" {t}") if t else [] for t in texts.to_pylist()]
-        which, distinct = pd.factorize(np.array([*chain.from_iterable(cut), None], dtype=object)[:-1])
-        *numbers, groups, links = zip(*self.look_up(distinct.tolist())) if len(distinct) else [()] * len(Part._fields)
+        stretches = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+        which, distinct = stretches.indices.to_numpy(), stretches.dictionary.to_pylist()
+        *numbers, groups, links = zip(*self.look_up(distinct)) if distinct else [()] * len(Part._fields)
         text = np.repeat(np.arange(len(cut)), [len(c) for c in cut])
         sums = [np.bincount(text, np.array(n, dtype=float)[which], len(cut)).astype(np.int64) for n in numbers]
         changed = sums.pop() > 0

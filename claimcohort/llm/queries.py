@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcohort.llm import (
+    alignment,
     decontaminate,
     embeddings,
     filters,
@@ -151,3 +154,36 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove at every step of each of their 120 orders, by language."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     return filters.audit_orders(docs, _table(spark, folder, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    ``tokenizers`` is the folder of both vocabulary files, by default the one
+    that the environment variable TOKENIZER_DIR names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    model = alignment.Alignment(f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    docs = model.align(_table(spark, folder, "documents").select("doc_id", "text"))
+    text = F.col("aligned.groups")
+    rows = checkpointed(
+        docs.select(
+            "doc_id",
+            "aligned.n_a",
+            "aligned.n_b",
+            "aligned.n_groups",
+            F.when(text == "", "").otherwise(F.sha2(text, 256)).alias("groups_sha256"),
+            "aligned.links",
+        )
+    )
+    scored = model.score_links(rows, model.count_links(rows))
+    return scored.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.size("links").cast("long").alias("n_links"),
+        "support.n_best",
+        "support.count_sum",
+        "groups_sha256",
+    )
