@@ -14,6 +14,7 @@ from claimcohort.llm import (
     filters,
     language,
     mixing,
+    recompression,
     repeats,
     secrets,
     sharding,
@@ -150,6 +151,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 35-word sequences that occur elsewhere."""
+    found = recompression.remove_repeated_words(_table(spark, folder, "documents"), length=35)
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove at every step of each of their 120 orders, by language."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
