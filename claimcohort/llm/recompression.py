@@ -26,6 +26,7 @@ ROUNDS = 10
 # Words from which a symbol tells passages apart; its parts are shorter.
 LONG = 5
 SLICE = 1 << 20
+KNOWN = {"unique": "array<struct<left:int,right:int>>", "alone": "array<int>"}
 PAIR, RUN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -144,41 +145,45 @@ def _symbols_of(length: int) -> Callable[[pa.Array], pa.Array]:
     return find
 
 
+def _uncleared(count: int, length: int, unique: list[dict] | None) -> np.ndarray:
+    """First words of the windows of a text that hold no unique symbol's reasons."""
+    windows = max(0, count - length + 1)
+    cleared = np.zeros(windows + 1, dtype=np.int64)
+    if unique and windows:
+        left, right = (np.array([s[k] for s in unique]) for k in ("left", "right"))
+        np.add.at(cleared, np.clip(right - length, 0, windows), 1)
+        np.add.at(cleared, np.clip(left + 1, 0, windows), -1)
+    return np.flatnonzero(np.cumsum(cleared)[:-1] == 0)
+
+
 def _open_windows(length: int) -> Callable:
     """Digests of the windows that no unique symbol clears."""
 
     def find(texts: pa.Array, unique: list[list[dict] | None]) -> pa.Array:
-        words, digests, places, sizes = Text(texts), [], [], []
+        words, digests, places = Text(texts), [], [np.empty(0, dtype=np.int64)]
         for first, count, own in zip(words.first, words.count, unique):
-            windows = max(0, count - length + 1)
-            cleared = np.zeros(windows + 1, dtype=np.int64)
-            if own and windows:
-                left, right = (np.array([s[k] for s in own]) for k in ("left", "right"))
-                np.add.at(cleared, np.clip(right - length, 0, windows), 1)
-                np.add.at(cleared, np.clip(left + 1, 0, windows), -1)
-            at = np.flatnonzero(np.cumsum(cleared)[:-1] == 0)
+            at = _uncleared(count, length, own)
             spans = zip(words.start[first + at].tolist(), words.stop[first + at + length - 1].tolist())
             digests += [hashlib.blake2b(words.data[a:b], digest_size=16).digest() for a, b in spans]
-            places.append(at.astype(np.int32))
-            sizes.append(len(at))
+            places.append(at)
         halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-        at = np.concatenate(places) if places else np.empty(0, dtype=np.int32)
-        return _lists({"at": at, "high": halves[:, 0], "low": halves[:, 1]}, np.array(sizes, dtype=np.int64))
+        found = {"at": np.concatenate(places).astype(np.int32), "high": halves[:, 0], "low": halves[:, 1]}
+        return _lists(found, np.array([len(at) for at in places[1:]], dtype=np.int64))
 
     return find
 
 
 def _cut(length: int) -> Callable:
-    """What is left of texts without the windows that start at given words."""
+    """What is left of texts without the uncleared windows, but for those that turned out to stand alone."""
 
-    def cut(texts: pa.Array, repeated: list[list[int] | None]) -> pa.Array:
+    def cut(texts: pa.Array, known: list[dict]) -> pa.Array:
         out = []
-        for text, at in zip(as_bytes(texts), repeated):
+        for text, own in zip(as_bytes(texts), known):
             words = text.split()
+            at = np.setdiff1d(_uncleared(len(words), length, own["unique"]), own["alone"] or [], assume_unique=True)
             cover = np.zeros(len(words) + 1, dtype=np.int64)
-            if at:
-                np.add.at(cover, at, 1)
-                np.add.at(cover, np.array(at) + length, -1)
+            cover[at] += 1
+            cover[at + length] -= 1
             kept = [words[i] for i in np.flatnonzero(np.cumsum(cover)[:-1] == 0)]
             out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode()})
         return pa.array(out, pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()}))
@@ -186,8 +191,8 @@ def _cut(length: int) -> Callable:
     return cut
 
 
-def _with_list(work: Callable, returns: str) -> Callable:
-    """A column function over texts, each with a list of its own, in slices of bounded size."""
+def _with_known(work: Callable, returns: str) -> Callable:
+    """A column function over texts and what is known of each, in slices of bounded size."""
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, own in batches:
@@ -209,30 +214,27 @@ def remove_repeated_words(docs: DataFrame, length: int = 35, id_col: str = "doc_
     counts as empty, and texts under ``length`` words keep all words. Repeated
     rows are texts that repeat each other, and ids may be null.
     """
-    key = F.substring(F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)), 1, 16)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), key.alias("key"))
+    text = F.coalesce(text_col, F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("key"))
     # Equal texts lose the same words, so each is searched once.
-    texts = checkpointed(rows.groupBy("key").agg(F.any_value("text").alias("text"), F.count("*").alias("copies")))
+    texts = rows.groupBy("key").agg(F.first("text").alias("text"), F.first("id").alias("id"), F.count("*").alias("copies"))
 
     symbol = text_udf(lambda: _symbols_of(length), "array<struct<name:long,left:int,right:int>>", SLICE)
     symbols = texts.select("key", F.explode(symbol("text")).alias("s")).select("key", "s.*")
     once = symbols.groupBy("name").agg(F.count("*").alias("n"), F.min(F.struct("key", "left", "right")).alias("one"))
     unique = once.where("n = 1").groupBy("one.key").agg(F.collect_list(F.struct("one.left", "one.right")).alias("unique"))
-
-    window = _with_list(_open_windows(length), "array<struct<at:int,high:long,low:long>>")
-    asked = texts.join(unique, "key", "left")
-    windows = checkpointed(asked.select("key", F.explode(window("text", "unique")).alias("w")).select("key", "w.*"))
-    often = windows.groupBy("high", "low").count().where("count > 1").select("high", "low")
-    repeated = windows.join(often, ["high", "low"], "left_semi").groupBy("key").agg(F.collect_list("at").alias("repeated"))
-
-    cut = _with_list(_cut(length), "struct<n_words:long,n_removed:long,kept:string>")
-    left = texts.join(repeated, "key", "left").select("key", "copies", cut("text", "repeated").alias("left"))
-    # A text with copies repeats all its windows, and these cover every word.
-    copied = (F.col("copies") > 1) & (F.col("left.n_words") >= length)
-    left = left.select(
-        "key",
-        "left.n_words",
-        F.when(copied, F.col("left.n_words")).otherwise(F.col("left.n_removed")).alias("n_removed"),
-        F.when(copied, "").otherwise(F.col("left.kept")).alias("kept"),
-    )
-    return rows.select("id", "key").join(left, "key").select("id", "n_words", "n_removed", "kept")
+    asked = checkpointed(texts.join(unique, "key", "left").withColumn("number", F.monotonically_increasing_id()))
+
+    window = _with_known(_open_windows(length), "array<struct<at:int,high:long,low:long>>")
+    windows = asked.select("number", F.explode(window("text", "unique")).alias("w")).select("number", "w.*")
+    seen = windows.groupBy("high", "low").agg(F.count("*").alias("n"), F.min("number").alias("number"), F.min("at").alias("at"))
+    alone = seen.where("n = 1").groupBy("number").agg(F.collect_list("at").alias("alone"))
+
+    cut = _with_known(_cut(length), "struct<n_words:long,n_removed:long,kept:string>")
+    known = F.struct("unique", "alone")
+    single = asked.where("copies = 1").join(alone, "number", "left").select("id", cut("text", known).alias("left"))
+    # A text with copies repeats all its windows: nothing is known to stand alone.
+    nothing = F.struct(*[F.lit(None).cast(kind).alias(name) for name, kind in KNOWN.items()])
+    copied = asked.where("copies > 1").select("key", cut("text", nothing).alias("left"))
+    copied = rows.select("id", "key").join(copied, "key").select("id", "left")
+    return single.unionByName(copied).select("id", "left.*")
