@@ -18,14 +18,16 @@ from claimcohort.operators import graph as G
 from claimcohort.operators import history as H
 from claimcohort.operators import incidence as I
 from claimcohort.operators import learning as L
+from claimcohort.operators import outcomes as O
 from claimcohort.operators import sampling as SA
 from claimcohort.operators import quality as DQ
+from claimcohort.operators import utilization as U
 from claimcohort.operators.profile import patient_profile as _profile
 from claimcohort.operators.profile import study_flags
 from claimcohort.options import ALL_FIXES, DEFAULT, StudyOptions
 from claimcohort.plans.study import STORED_TABLES, build_study, input_fingerprint, run_study
 from claimcohort.sources.feeds import Feeds, load_code_list, read_code_table, read_feeds
-from claimcohort.sources.store import TableStore
+from claimcohort.sources.store import TableStore, checkpointed
 from claimcohort.streaming import jobs as S
 
 
@@ -358,6 +360,52 @@ def approx_top_codes(spark: SparkSession, base: str) -> DataFrame:
     return A.approx_top_codes(_population_events(spark, base))
 
 
+# -- outcomes, against everyone observed -----------------------------------
+
+
+def _population(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Profile and event log of all patients; the log is computed once."""
+    events = checkpointed(_population_events(spark, base))
+    return _profile(events, study_flags()), events
+
+
+def incidence_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly new AML diagnoses per 1,000 patients under observation."""
+    return O.incidence_rate(*_population(spark, base))
+
+
+def early_diagnosis_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Diagnoses of a patient's first 90 days and the risk of a later AML diagnosis."""
+    profile, events = _population(spark, base)
+    return O.early_diagnosis_risk(checkpointed(profile), events)
+
+
+def aml_progression_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How long patients with other or unspecified leukemia stay free of AML."""
+    return O.progression_curve(_study(spark, base).patient_profile)
+
+
+def comparison_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Up to three comparison patients without leukemia codes for each newly diagnosed patient."""
+    study = _study_reusing_events(spark, base)
+    everyone = _profile(_population_events(spark, base), study_flags()).select("patient_id", "first_claim_date", "last_claim_date")
+    leukemia = study.cohort_combined.unionByName(study.cohort_normalized)
+    cases = checkpointed(I.incident_patients(study.patient_profile))
+    return O.comparison_cohort(cases, checkpointed(everyone), leukemia)
+
+
+def hospital_stays(spark: SparkSession, base: str) -> DataFrame:
+    """Hospital stays of the cohort, with readmissions within 30 days."""
+    feeds, codes = _inputs(spark, base)
+    return U.hospital_stays(feeds.claim_record, build_study(feeds, codes).cohort_combined)
+
+
+def drug_eras(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of continuous use of each drug, relative to the first AML code."""
+    study = _study(spark, base)
+    return U.drug_eras(study.history_normalized, study.patient_profile)
+
+
 # -- raw feed quality ------------------------------------------------------
 
 FEED_TABLES = ("claim_record", "claims_header", "claims_detail", "claim_patient", "claim_diagnosis", "service_line")
