@@ -15,7 +15,6 @@ from claimcohort.options import DEFAULT, StudyOptions
 WIDE = "wide"
 HEADER = "header"
 NORMALIZED = "normalized"
-SOURCES = (WIDE, HEADER, NORMALIZED)
 
 
 def wide_patient_id(opts: StudyOptions = DEFAULT) -> Column:

@@ -44,15 +44,6 @@ STORED_TABLES = (
 )
 # Per-feed cohorts that only feed the combined cohort and are dropped afterwards.
 INTERMEDIATE_TABLES = ("cohort_wide", "cohort_header")
-STAGES = (
-    "cohort_normalized",
-    "cohort_combined",
-    "history_wide",
-    "history_header",
-    "history_normalized",
-    "claim_events",
-    "patient_profile",
-)
 
 
 @dataclass(frozen=True)
