@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcohort.operators import analytics as A
+from claimcohort.operators import arrivals as AR
 from claimcohort.operators import cohort as C
 from claimcohort.operators import events as E
 from claimcohort.operators import graph as G
@@ -19,8 +20,10 @@ from claimcohort.operators import history as H
 from claimcohort.operators import incidence as I
 from claimcohort.operators import learning as L
 from claimcohort.operators import outcomes as O
+from claimcohort.operators import pathways as P
 from claimcohort.operators import sampling as SA
 from claimcohort.operators import quality as DQ
+from claimcohort.operators import sharing as SH
 from claimcohort.operators import utilization as U
 from claimcohort.operators.profile import patient_profile as _profile
 from claimcohort.operators.profile import study_flags
@@ -406,6 +409,42 @@ def drug_eras(spark: SparkSession, base: str) -> DataFrame:
     return U.drug_eras(study.history_normalized, study.patient_profile)
 
 
+def treatment_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Successive lines of drug therapy of newly diagnosed patients."""
+    study = _study_reusing_events(spark, base)
+    return P.treatment_lines(study.history_normalized, I.incident_patients(study.patient_profile))
+
+
+def diagnosis_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Frequent sequences of diagnoses before the first AML code."""
+    study = _study_reusing_events(spark, base)
+    return P.diagnosis_paths(study.events, I.incident_patients(study.patient_profile))
+
+
+def encounters_across_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Claims of all feeds with the encounter that they bill."""
+    return P.encounters_across_feeds(_study(spark, base).events)
+
+
+def deidentified_events(spark: SparkSession, base: str) -> DataFrame:
+    """The cohort event log in a form that can be shared outside."""
+    return SH.deidentified_events(_study_reusing_events(spark, base).events)
+
+
+def common_model_export(spark: SparkSession, base: str) -> DataFrame:
+    """Store all feeds as linked person, visit, diagnosis, procedure and drug tables."""
+    feeds, codes = _inputs(spark, base)
+    drugs = SH.drug_records(feeds.claim_patient, feeds.service_line)
+    store = TableStore.under_checkpoint_dir(spark, "common_model")
+    return SH.common_model_export(_population_events(spark, base, feeds, codes), drugs, store)
+
+
+def late_claims_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Claims of each service month seen by the end of 2017, expected, and arrived later."""
+    feeds = read_feeds(spark, base)
+    return AR.late_claims_forecast(feeds.claim_patient, feeds.service_line)
+
+
 # -- raw feed quality ------------------------------------------------------
 
 FEED_TABLES = ("claim_record", "claims_header", "claims_detail", "claim_patient", "claim_diagnosis", "service_line")
