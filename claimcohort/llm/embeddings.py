@@ -5,9 +5,12 @@ balanced binary codes that keep angles. Each code is cut into substrings, one
 table per substring, and vectors that agree in any substring become
 candidates; their cosine from the original vectors decides. Several rotations,
 learned from different starts, give as many tables as it takes to miss a pair
-at the cosine threshold with a probability of at most ``MISS``. Substrings
-grow with the logarithm of the number of vectors, so the buckets of a table do
-not. Vectors of exactly one direction collapse to one before the search.
+at the cosine threshold with a probability of at most ``MISS``. Codes see the
+vectors from their mean, where a pair lies at a wider angle the more all
+vectors have in common; the tables are planned for that angle, so such data
+take more of them. Substrings grow with the logarithm of the number of
+vectors, so the buckets of a table do not. Vectors of exactly one direction
+collapse to one before the search.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ SAMPLE_VECTORS = 10_000
 ROUNDS = 40
 MISS = 1e-5
 MAX_CODE = 62
+NEAR_MEAN = 0.01
+WIDEST = -0.999
 
 
 def learn_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -40,11 +45,29 @@ def learn_rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
     return rotation
 
 
-def table_plan(rows: int, dimensions: int, min_cosine: float) -> tuple[int, int]:
-    """Bits of a substring and the number of tables for so many vectors."""
-    bits = max(1, min(dimensions, MAX_CODE, max(8, math.ceil(math.log2(max(rows, 2))))))
-    agree = (1 - math.acos(min_cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISS) / math.log1p(-agree)) if agree < 1 else 1
+def angle_from_mean(sample: np.ndarray, middle: np.ndarray, min_cosine: float) -> float:
+    """Angle at which unit vectors with cosine ``min_cosine`` are seen from ``middle``.
+
+    It is widest for vectors near the mean; that of the nearest hundredth holds for all.
+    """
+    reach = np.quantile(((sample - middle) ** 2).sum(axis=1), NEAR_MEAN)
+    return math.acos(max(WIDEST, 1 - (1 - min_cosine) / reach)) if reach > 0 else math.acos(WIDEST)
+
+
+def table_plan(rows: int, dimensions: int, angle: float) -> tuple[int, int]:
+    """Bits of a substring and the number of tables that find pairs at ``angle`` with the fewest rows.
+
+    Each table holds every vector once, and a pair for each two unrelated
+    vectors that meet by chance. Where all vectors lie close together, or are
+    few, that is one table without any bits, in which all of them meet.
+    """
+
+    def tables(bits: int) -> int:
+        agree = (1 - angle / math.pi) ** bits
+        return math.ceil(math.log(MISS) / math.log1p(-agree)) if agree < 1 else 1
+
+    bits = min(range(min(dimensions, MAX_CODE) + 1), key=lambda b: tables(b) * (1 + rows / 2 ** (b + 1)))
+    return bits, tables(bits)
 
 
 def unit_vector(parts: np.ndarray | None) -> np.ndarray | None:
@@ -72,9 +95,9 @@ def candidates(units: DataFrame, min_cosine: float) -> DataFrame:
     sample = units.orderBy(F.xxhash64("node")).limit(SAMPLE_VECTORS).select("v").toPandas()["v"]
     sample = np.array(sample.tolist())
     dimensions = sample.shape[1]
-    bits, tables = table_plan(rows, dimensions, min_cosine)
-    per_code = dimensions // bits
     middle = sample.mean(axis=0)
+    bits, tables = table_plan(rows, dimensions, angle_from_mean(sample, middle, min_cosine))
+    per_code = dimensions // max(bits, 1)
     rotations = [learn_rotation(sample - middle, seed) for seed in range(math.ceil(tables / per_code))]
     loaded = shared(units.sparkSession, (middle, rotations))
 

@@ -87,5 +87,28 @@ def test_vector_links_equal_comparing_all_pairs(spark):
     assert got == want
 
 
+def test_pairs_are_found_among_vectors_with_a_large_common_part(spark):
+    rng = np.random.default_rng(3)
+    own = rng.normal(size=(1500, 64))
+    own -= own[:, :1] * np.eye(64)[0]
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    x = np.sqrt(0.8) * np.eye(64)[0] + np.sqrt(0.2) * own  # unrelated vectors have a cosine of 0.8
+    turn = rng.normal(size=(500, 64))
+    turn -= (turn * x[:500]).sum(axis=1, keepdims=True) * x[:500]
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    x = np.concatenate((x, 0.951 * x[:500] + np.sqrt(1 - 0.951**2) * turn))
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = {r.id: r.n_links for r in embeddings.near_duplicates(table).collect()}
+    want = (x @ x.T >= 0.95).sum(axis=1) - 1
+    assert want.sum() >= 1000
+    assert sum(got.values()) >= 0.99 * want.sum()
+    assert all(got[i] <= n for i, n in enumerate(want.tolist()))
+
+
+def test_two_close_vectors_lie_on_opposite_sides_of_their_mean(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.1]), (2, [1.0, -0.1])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, embeddings.near_duplicates(table).collect())) == [(1, 1, 1), (2, 1, 1)]
+
+
 def test_no_vectors(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
