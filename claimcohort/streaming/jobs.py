@@ -20,6 +20,8 @@ live under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,12 @@ from claimcohort.sources.store import TableStore, shared_dir
 # from a checkpoint whose tables would no longer be found.
 STATE_LAYOUT = "2"
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -78,6 +86,25 @@ def run_available(writer: DataStreamWriter) -> None:
     query.awaitTermination()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, so it may outgrow the executors' memory.
+
+    A stream that resumes keeps the provider that its checkpoint was made with.
+    """
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _file_sink(df: DataFrame, paths: StreamPaths, name: str) -> DataStreamWriter:
     return (
         df.writeStream.format("parquet")
@@ -106,7 +133,8 @@ def header_cohort_stream(headers: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def run_header_cohort(spark: SparkSession, headers: DataFrame, codes: DataFrame, paths: StreamPaths) -> DataFrame:
-    run_available(_file_sink(header_cohort_stream(headers, codes), paths, "cohort"))
+    with state_on_disk(spark):
+        run_available(_file_sink(header_cohort_stream(headers, codes), paths, "cohort"))
     return read_sink(spark, paths, "cohort", "patient_id string")
 
 
@@ -118,7 +146,8 @@ def wide_events_stream(claims: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def run_wide_events(spark: SparkSession, claims: DataFrame, codes: DataFrame, paths: StreamPaths) -> DataFrame:
-    run_available(_file_sink(wide_events_stream(claims, codes), paths, "events"))
+    with state_on_disk(spark):
+        run_available(_file_sink(wide_events_stream(claims, codes), paths, "events"))
     schema = ("patient_id string, claim_number string, claim_date date, npi string, source string, "
               "code_type string, code string, aml_group string")
     return read_sink(spark, paths, "events", schema)
@@ -146,7 +175,8 @@ def run_normalized_quarantine(spark: SparkSession, patients: DataFrame, paths: S
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "claimid", "key1", "key2", "key3", "zip3", "processdate", "reason"
     )
-    run_available(_file_sink(clean, paths, "clean"))
+    with state_on_disk(spark):
+        run_available(_file_sink(clean, paths, "clean"))
     run_available(_file_sink(rejected, paths, "quarantine"))
     return read_sink(spark, paths, "clean", "claimid string, patient_id string, process_date date")
 
