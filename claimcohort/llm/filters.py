@@ -19,14 +19,16 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 COPY = "E"
 
 # {filters}: one row (letter, bit) for each filter; {cells}: one row for each
-# part with its cells (mask, n, good, toxic).
+# part with its cells (mask, n, good, toxic). Both are broadcast, or every level
+# would multiply the number of partitions: there are as many filters as letters,
+# and the limit on rows of a recursion bounds the parts.
 ORDERS_SQL = """
 WITH RECURSIVE steps (part, prefix, applied, step, letter, figures) AS (
   SELECT part, '', 0, 0, '', named_struct(
       'kept', 0L, 'removed', 0L, 'redundant', 0L, 'unique_fails', 0L, 'good_lost', 0L, 'toxic_lost', 0L)
   FROM {cells}
   UNION ALL
-  SELECT s.part, concat(s.prefix, f.letter), s.applied | f.bit, s.step + 1, f.letter,
+  SELECT /*+ BROADCAST(c), BROADCAST(f) */ s.part, concat(s.prefix, f.letter), s.applied | f.bit, s.step + 1, f.letter,
     aggregate(
       c.cells,
       named_struct('kept', 0L, 'removed', 0L, 'redundant', 0L, 'unique_fails', 0L, 'good_lost', 0L, 'toxic_lost', 0L),
