@@ -34,3 +34,8 @@ def test_codes_get_rows_of_their_own_only_after_the_shuffle(spark, sf0001):
     # A plan lists later steps first.
     assert any("Generate explode" in line for line in lines[:dealt])
     assert not any("Expand" in line for line in lines[dealt:])
+
+def test_event_logs_that_are_read_again_are_compressed_files(spark, sf0001):
+    profile, events = _population(spark, sf0001)
+    assert events.inputFiles() and profile.inputFiles()
+    assert _study_reusing_events(spark, sf0001).events.inputFiles()
