@@ -39,3 +39,10 @@ def test_event_logs_that_are_read_again_are_compressed_files(spark, sf0001):
     profile, events = _population(spark, sf0001)
     assert events.inputFiles() and profile.inputFiles()
     assert _study_reusing_events(spark, sf0001).events.inputFiles()
+
+def test_merging_a_load_reads_the_touched_rows_from_files(spark, sf0001):
+    feeds, codes = _inputs(spark, sf0001)
+    none = Feeds(**{name: feeds.table(name).limit(0) for name in FEED_NAMES})
+    stored = build_study(none, codes).patient_profile
+    merged, whole = plan(merge_profile(stored, none, feeds, codes)), plan(build_study(feeds, codes).patient_profile)
+    assert sum("Join" in line for line in merged) <= 2 * sum("Join" in line for line in whole) + 1
