@@ -67,6 +67,19 @@ def test_unclear_languages_go_and_missing_ones_are_filled(spark):
     assert language.keep_known_languages(unlabelled).count() == len(rows)
 
 
+def test_lowest_score_is_that_of_all_labelled_texts(spark, monkeypatch):
+    """All words are made up; one text in 400 mixes the languages."""
+    monkeypatch.setattr(language, "LANGUAGE_DOCUMENTS", 20)
+    rng = random.Random(3)
+    rows = [(made_up(rng, lang, 20), lang) for lang in list(SYLLABLES) * 133]
+    mixed = " ".join(made_up(rng, lang, 10) for lang in SYLLABLES)
+    docs = spark.createDataFrame([*rows, (mixed, "xx")], "text string, lang string")
+    model = language.train(docs)
+    scores = [r.g.score for r in docs.select(language.language_of(docs, model).alias("g")).collect()]
+    assert min(scores) == scores[-1]
+    assert language.lowest_score(docs, model) == pytest.approx(scores[-1])
+
+
 @pytest.mark.parametrize("common", [1 << 18, 20])
 def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs, common, monkeypatch):
     """The insults are made up; held-out texts inflect them in new ways."""
