@@ -10,6 +10,8 @@ from claimcohort.plans.incremental import merge_profile
 from claimcohort.plans.queries import _inputs, _population, _population_events, _study_reusing_events
 from claimcohort.plans.study import build_study
 from claimcohort.sources.feeds import Feeds
+from claimcohort.sources.store import TableStore
+from claimcohort.streaming.jobs import StreamPaths, feed_stream, run_profile_upsert
 
 CLAIMS = "patient_id string, claim_number string, claim_date date, npi string, source string, codes array<string>"
 
@@ -17,6 +19,7 @@ CLAIMS = "patient_id string, claim_number string, claim_date date, npi string, s
 def plan(df) -> list[str]:
     return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
 
+
 def test_rows_of_a_claim_are_merged_and_null_keys_stay(spark):
     day = datetime.date(2020, 1, 2)
     rows = [
@@ -28,6 +31,7 @@ def test_rows_of_a_claim_are_merged_and_null_keys_stay(spark):
         ("header", "1", DIAG, "X"), ("wide", "", DIAG, ""), ("wide", "1", DIAG, "X"), ("wide", "1", DIAG, "Y"), ("wide", "1", PROC, "X"),
     ]
 
+
 def test_codes_get_rows_of_their_own_only_after_the_shuffle(spark, sf0001):
     lines = plan(_population_events(spark, sf0001))
     dealt = next(i for i, line in enumerate(lines) if "RepartitionByExpression" in line)
@@ -35,14 +39,23 @@ def test_codes_get_rows_of_their_own_only_after_the_shuffle(spark, sf0001):
     assert any("Generate explode" in line for line in lines[:dealt])
     assert not any("Expand" in line for line in lines[dealt:])
 
+
 def test_event_logs_that_are_read_again_are_compressed_files(spark, sf0001):
     profile, events = _population(spark, sf0001)
     assert events.inputFiles() and profile.inputFiles()
     assert _study_reusing_events(spark, sf0001).events.inputFiles()
 
+
 def test_merging_a_load_reads_the_touched_rows_from_files(spark, sf0001):
     feeds, codes = _inputs(spark, sf0001)
     none = Feeds(**{name: feeds.table(name).limit(0) for name in FEED_NAMES})
     stored = build_study(none, codes).patient_profile
     merged, whole = plan(merge_profile(stored, none, feeds, codes)), plan(build_study(feeds, codes).patient_profile)
     assert sum("Join" in line for line in merged) <= 2 * sum("Join" in line for line in whole) + 1
+
+
+def test_profile_stream_keeps_one_row_for_each_claim(spark, sf0001, tmp_path):
+    claims = feed_stream(spark, f"{sf0001}/claim_record.parque[t]", "claim_record")
+    run_profile_upsert(spark, claims, _inputs(spark, sf0001)[1], StreamPaths(str(tmp_path)))
+    kept = spark.read.parquet(*TableStore(spark, f"{tmp_path}/tables").paths("wide_*_batch_*"))
+    assert 0 < kept.count() == kept.select("patient_id", "claim_number", "claim_date", "npi").distinct().count()
