@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from claimcohort.operators.events import DIAG, PROC, claim_code_events, merge_claims
+from claimcohort.operators.history import of_cohort
 from claimcohort.operators.incremental import FEED_NAMES
 from claimcohort.plans.incremental import merge_profile
 from claimcohort.plans.queries import _inputs, _population, _population_events, _study_reusing_events
@@ -40,6 +41,20 @@ def test_codes_get_rows_of_their_own_only_after_the_shuffle(spark, sf0001):
     assert not any("Expand" in line for line in lines[dealt:])
 
 
+def test_claims_are_not_sorted_to_find_those_of_the_cohort(spark):
+    claims = spark.createDataFrame([("A", "1"), ("A", "1"), ("B", "2"), (None, "3")], "patient_id string, claim_number string")
+    cohort = spark.createDataFrame([("A",), (None,), ("C",)], "patient_id string")
+    # Too large to be broadcast, as a cohort of millions is.
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = of_cohort(claims, cohort)
+        assert [tuple(r) for r in found.collect()] == [("A", "1"), ("A", "1")]
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_event_logs_that_are_read_again_are_compressed_files(spark, sf0001):
     profile, events = _population(spark, sf0001)
     assert events.inputFiles() and profile.inputFiles()
