@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from claimcohort.operators.events import DIAG, PROC, claim_code_events, merge_claims
+from claimcohort.operators.events import DIAG, PROC, claim_code_events, merge_claims, normalized_claim_codes
 from claimcohort.operators.history import of_cohort
 from claimcohort.operators.incremental import FEED_NAMES
 from claimcohort.plans.incremental import merge_profile
@@ -74,3 +74,18 @@ def test_profile_stream_keeps_one_row_for_each_claim(spark, sf0001, tmp_path):
     run_profile_upsert(spark, claims, _inputs(spark, sf0001)[1], StreamPaths(str(tmp_path)))
     kept = spark.read.parquet(*TableStore(spark, f"{tmp_path}/tables").paths("wide_*_batch_*"))
     assert 0 < kept.count() == kept.select("patient_id", "claim_number", "claim_date", "npi").distinct().count()
+
+
+def test_normalized_codes_are_told_apart_without_a_table_in_memory(spark):
+    # Made-up claim: two lines of one day share a procedure, a third is of another day.
+    patients = spark.createDataFrame([("K", None, None, "1", "C", "2017-01-01")] * 2,
+                                     "key1 string, key2 string, key3 string, zip3 string, claimid string, processdate string")
+    diagnoses = spark.createDataFrame([("C", "x"), ("C", "y")], "claimid string, diagnosiscode string")
+    lines = spark.createDataFrame(
+        [("C", "2017-01-02", None, None, "p"), ("C", "2017-01-02", None, None, "p"), ("C", "2017-01-03", None, None, None)],
+        "claimid string, servicestart string, processdate string, drugcode string, procedurecode string")
+    found = normalized_claim_codes(patients, diagnoses, lines)
+    assert {(r.claim_date.day, r.code_type, r.code) for r in found.collect()} == {
+        (2, PROC, "P"), (2, DIAG, "X"), (2, DIAG, "Y"), (3, DIAG, "X"), (3, DIAG, "Y")}
+    # Only the claims themselves are made distinct by a table; their lines and codes are not.
+    assert sum(line.strip(" :+-").startswith("Aggregate") for line in plan(found)) == 1
