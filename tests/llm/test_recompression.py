@@ -56,3 +56,18 @@ def test_equal_passages_share_symbols_and_unique_ones_clear_most_windows():
     for a, b in zip(left[~shared], right[~shared]):
         cleared[max(0, b - 35) : a + 1] = True
     assert cleared.mean() > 0.9
+
+
+def test_texts_are_shuffled_once(spark, odd_docs, tmp_path, monkeypatch):
+    odd_docs.write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    plans, written = [], recompression.written
+
+    def watched(df):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df)
+
+    monkeypatch.setattr(recompression, "written", watched)
+    assert recompression.remove_repeated_words(docs).count() == docs.count()
+    assert ["ReusedExchange" in plan for plan in plans] == [True]
